@@ -1,0 +1,30 @@
+"""Structured Streaming versions of the feed jobs."""
+
+from backstitch.streaming.feed_stream import (
+    StreamingMigration,
+    buyer_row_counts,
+    first_rows,
+    quarantined,
+    read_feed_stream,
+    start_buyer_row_counts,
+    start_first_rows,
+    start_quarantine,
+    start_unmatched_buyers,
+    unmatched_buyers,
+)
+from backstitch.streaming.ingest import FeedIngest, read_landed_lines
+
+__all__ = [
+    "FeedIngest",
+    "StreamingMigration",
+    "buyer_row_counts",
+    "first_rows",
+    "quarantined",
+    "read_feed_stream",
+    "read_landed_lines",
+    "start_buyer_row_counts",
+    "start_first_rows",
+    "start_quarantine",
+    "start_unmatched_buyers",
+    "unmatched_buyers",
+]
