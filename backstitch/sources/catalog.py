@@ -72,7 +72,7 @@ class RunCatalog:
         return self.spark.table(self.qualified(table))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(table), self.name)
+        return self.spark.catalog.tableExists(f"`{self.name}`.`{_check_name(table)}`")
 
     def drop(self, tables: list[str]) -> list[str]:
         """Drop the named tables this run created; anything else is left alone."""
