@@ -46,9 +46,5 @@ def row_text(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
     pieces = []
     for name in cols:
         text = value_text(df, name)
-        pieces.append(
-            F.when(text.isNull(), F.lit("N")).otherwise(
-                F.concat(F.length(text).cast("string"), F.lit(":"), text)
-            )
-        )
+        pieces.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N")))
     return F.concat_ws("|", *pieces)

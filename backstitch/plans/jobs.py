@@ -16,6 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.functions.nulls import normalize_nulls
 from backstitch.operators import checks
 from backstitch.operators.changes import prune_superseded as superseded_rows
@@ -184,8 +185,11 @@ def read_address_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     run = _run(spark)
     records = run.save("feed_records", feed_records(t.feed_lines))
-    run.save("feed_header_check", header_check(t.feed_lines, records))
-    return run.save("feed_rows", read_feed_lines_from(records))
+    _, rows = run_together(
+        lambda: run.save("feed_header_check", header_check(t.feed_lines, records)),
+        lambda: run.save("feed_rows", read_feed_lines_from(records)),
+    )
+    return rows
 
 
 def read_feed_lines_from(records: DataFrame) -> DataFrame:
@@ -241,11 +245,13 @@ def drop_run_tables(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     run = _run(spark)
-    run.snapshot(CUSTOMERS, t.customers)
-    run.snapshot(ADDRESSES, t.addresses)
-    run.save(LEDGER, t.ledger)
-    run.save(SCOPE, t.scope)
-    run.save("row_counts", row_counts(spark, folder))
+    run_together(
+        lambda: run.snapshot(CUSTOMERS, t.customers),
+        lambda: run.snapshot(ADDRESSES, t.addresses),
+        lambda: run.save(LEDGER, t.ledger),
+        lambda: run.save(SCOPE, t.scope),
+        lambda: run.save("row_counts", row_counts(spark, folder)),
+    )
     written = list(run.created)
     dropped = set(run.drop([LEDGER, SCOPE, f"backup_{CUSTOMERS}", f"backup_{ADDRESSES}"]))
     remaining = {row.name for row in spark.catalog.listTables(run.name)}

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.functions.ids import customer_number, digits_value, is_digits
 from backstitch.functions.nulls import normalize_nulls
 from backstitch.operators.changes import append_rows, repoint_defaults
@@ -182,26 +183,27 @@ def migrate_addresses(
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    steps = [lambda: run.save("chosen_rows", choose_rows(feed, export))]
     if snapshots is None:
-        customers_snapshot = run.snapshot(CUSTOMERS, customers)
-        addresses_snapshot = run.snapshot(ADDRESSES, addresses)
+        steps += [lambda: run.snapshot(CUSTOMERS, customers), lambda: run.snapshot(ADDRESSES, addresses)]
+        chosen, customers_snapshot, addresses_snapshot = run_together(*steps)
     else:
+        (chosen,) = run_together(*steps)
         customers_snapshot, addresses_snapshot = snapshots
-    chosen = run.save("chosen_rows", choose_rows(feed, export))
-    rejected = run.save(
-        "rejected_rows", chosen.where(F.col("reason") != "").select("source_ordinal", "buyer_id", "reason")
-    )
     start = start_id if start_id is not None else next_start_id(addresses_snapshot)
     new_addresses = run.save(
         "new_addresses",
         new_address_rows(chosen, start, country_id, materialize=lambda df: df.checkpoint(eager=True)),
     )
-    ledger = run.save(LEDGER, ledger_of(new_addresses, start))
-    scope = run.save(SCOPE, scope_of(export, rejected))
-    next_addresses = run.save(
-        ADDRESSES, append_rows(addresses_snapshot, new_addresses, address_defaults(run_time))
+    rejected, ledger, scope, next_addresses, next_customers = run_together(
+        lambda: run.save(
+            "rejected_rows", chosen.where(F.col("reason") != "").select("source_ordinal", "buyer_id", "reason")
+        ),
+        lambda: run.save(LEDGER, ledger_of(new_addresses, start)),
+        lambda: run.save(SCOPE, scope_of(export, chosen.where(F.col("reason") != ""))),
+        lambda: run.save(ADDRESSES, append_rows(addresses_snapshot, new_addresses, address_defaults(run_time))),
+        lambda: run.save(CUSTOMERS, repoint_defaults(customers_snapshot, new_addresses)),
     )
-    next_customers = run.save(CUSTOMERS, repoint_defaults(customers_snapshot, new_addresses))
     migration = Migration(
         run=run,
         start_id=start,
@@ -225,34 +227,40 @@ def migrate_addresses(
 def publish_checks(m: Migration, on_invalid: str = "fail") -> dict:
     """The strict gate: no rejects (in fail mode), ledger equals the new ids, ids fresh, defaults own.
 
-    Each verdict is one small aggregation; only booleans reach the driver.
+    The four verdicts are one-row aggregates unioned into a single job; only
+    four numbers reach the driver.
     """
-    no_rejects = on_invalid == "quarantine" or m.rejected.limit(1).count() == 0
     ids = m.new_addresses.select(F.col("entity_id").alias("_id"), F.lit(1).alias("_new"))
     listed = m.ledger.select(F.col("address_entity_id").alias("_id"), F.lit(1).alias("_ledger"))
-    ledger_gap = (
-        ids.join(listed, "_id", "full_outer")
-        .where(F.col("_new").isNull() | F.col("_ledger").isNull())
-        .limit(1)
-        .count()
+    ledger_gaps = ids.join(listed, "_id", "full_outer").agg(
+        F.count(F.when(F.col("_new").isNull() | F.col("_ledger").isNull(), F.lit(1))).alias("bad")
     )
-    counts = m.new_addresses.agg(F.count(F.lit(1)).alias("n")).first()["n"], m.ledger.count()
-    ledger_matches = ledger_gap == 0 and counts[0] == counts[1]
-    clash = m.addresses_snapshot.join(ids, m.addresses_snapshot["entity_id"] == ids["_id"], "left_semi")
-    ids_fresh = clash.limit(1).count() == 0
-    migrated = m.next_customers.join(
-        m.new_addresses.groupBy("parent_id").agg(F.max("entity_id").alias("_own")),
-        m.next_customers["entity_id"] == F.col("parent_id"),
+    clashes = m.addresses_snapshot.join(ids, m.addresses_snapshot["entity_id"] == ids["_id"], "left_semi").agg(
+        F.count(F.lit(1)).alias("bad")
     )
-    wrong = migrated.where(
-        ~F.col("default_billing").eqNullSafe(F.col("_own")) | ~F.col("default_shipping").eqNullSafe(F.col("_own"))
+    own = m.new_addresses.groupBy("parent_id").agg(F.max("entity_id").alias("_own"))
+    migrated = m.next_customers.join(own, m.next_customers["entity_id"] == own["parent_id"])
+    wrong = migrated.agg(
+        F.count(
+            F.when(
+                ~F.col("default_billing").eqNullSafe(F.col("_own"))
+                | ~F.col("default_shipping").eqNullSafe(F.col("_own")),
+                F.lit(1),
+            )
+        ).alias("bad")
     )
-    defaults_own = wrong.limit(1).count() == 0
+    rejects = m.rejected.agg(F.count(F.lit(1)).alias("bad"))
+    parts = [rejects, ledger_gaps, clashes, wrong]
+    tagged = [p.select(F.lit(i).alias("check"), "bad") for i, p in enumerate(parts)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    bad = {r["check"]: r["bad"] for r in union.collect()}
     checks = {
-        "no_rejects": bool(no_rejects),
-        "ledger_matches": bool(ledger_matches),
-        "ids_fresh": bool(ids_fresh),
-        "defaults_own_new_address": bool(defaults_own),
+        "no_rejects": on_invalid == "quarantine" or bad[0] == 0,
+        "ledger_matches": bad[1] == 0,
+        "ids_fresh": bad[2] == 0,
+        "defaults_own_new_address": bad[3] == 0,
     }
     checks["published"] = all(checks.values())
     return checks
@@ -260,8 +268,12 @@ def publish_checks(m: Migration, on_invalid: str = "fail") -> dict:
 
 def migration_verdicts(m: Migration) -> DataFrame:
     """One row: ``new_addresses_added`` and ``incorrect_default_customers`` for the next tables."""
-    grew = m.next_addresses.count() > m.addresses_snapshot.count()
-    wrong = incorrect_defaults(m.next_customers, m.ledger, m.scope).count()
+    after, before, wrong = run_together(
+        m.next_addresses.count,
+        m.addresses_snapshot.count,
+        lambda: incorrect_defaults(m.next_customers, m.ledger, m.scope).count(),
+    )
+    grew = after > before
     spark = m.run.spark
     return spark.createDataFrame(
         [("True" if grew else "False", wrong)],

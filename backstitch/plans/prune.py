@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from backstitch.concurrency import run_together
 from backstitch.operators.changes import prune_non_default, restore_pruned
 from backstitch.operators.checks import all_have_one_address, counts_match, next_id
 from backstitch.sources.catalog import RunCatalog
@@ -41,10 +42,12 @@ def prune_addresses(
     every scoped customer is left with one address.
     """
     snapshot = run.snapshot(snapshot_name, addresses)
-    before = counts_match(addresses, snapshot).first()["counts_match"]
     survivors, deleted = prune_non_default(snapshot, customers, scope)
-    deleted = run.save(f"pruned_{snapshot_name}", deleted)
-    survivors = run.save(f"kept_{snapshot_name}", survivors)
+    before, deleted, survivors = run_together(
+        lambda: counts_match(addresses, snapshot).first()["counts_match"],
+        lambda: run.save(f"pruned_{snapshot_name}", deleted),
+        lambda: run.save(f"kept_{snapshot_name}", survivors),
+    )
     after = all_have_one_address(survivors, scope).first()["all_have_one_address"]
     if publish_to is not None and before == "True" and after == "True":
         run.publish(publish_to, [(ADDRESSES, f"kept_{snapshot_name}")])

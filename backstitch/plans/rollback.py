@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.operators.changes import delete_by_keys, restore_columns
 from backstitch.operators.checks import checksums_match, counts_match
 from backstitch.sources.catalog import RunCatalog
@@ -29,8 +30,10 @@ def rollback_verdicts(
     customers: DataFrame, addresses: DataFrame, customers_backup: DataFrame, addresses_backup: DataFrame
 ) -> DataFrame:
     """One row: ``checksums_match`` and ``counts_match`` of rolled-back tables against the backups."""
-    cs = checksums_match(customers, customers_backup).first()["checksums_match"]
-    cn = counts_match(addresses, addresses_backup).first()["counts_match"]
+    cs, cn = run_together(
+        lambda: checksums_match(customers, customers_backup).first()["checksums_match"],
+        lambda: counts_match(addresses, addresses_backup).first()["counts_match"],
+    )
     return customers.sparkSession.createDataFrame([(cs, cn)], "checksums_match string, counts_match string")
 
 
@@ -50,8 +53,10 @@ def rollback_migration(
     publish_to: str | None = None,
 ) -> Rollback:
     """Write the rolled-back tables under ``run``; publish customers before addresses."""
-    restored_customers = run.save(f"rolled_back_{CUSTOMERS}", rollback_customers(customers, customers_snapshot, scope))
-    restored_addresses = run.save(f"rolled_back_{ADDRESSES}", rollback_addresses(addresses, ledger))
+    restored_customers, restored_addresses = run_together(
+        lambda: run.save(f"rolled_back_{CUSTOMERS}", rollback_customers(customers, customers_snapshot, scope)),
+        lambda: run.save(f"rolled_back_{ADDRESSES}", rollback_addresses(addresses, ledger)),
+    )
     if publish_to is not None:
         run.publish(
             publish_to,

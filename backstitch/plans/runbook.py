@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.functions.ids import customer_number
 from backstitch.functions.nulls import normalize_nulls
 from backstitch.operators.changes import repoint_defaults
@@ -78,8 +79,10 @@ def undo_prune(run: RunCatalog, mp: MigrateThenPrune) -> PruneRollback:
 
 def prune_rollback_verdicts(mp: MigrateThenPrune, restored: DataFrame) -> DataFrame:
     """One row: the runbook's ``addresses_restored`` and the strict row comparison."""
-    ref = addresses_restored(restored, mp.prune.snapshot, mp.scope).first()["addresses_restored"]
-    strict = addresses_restored_strict(restored, mp.prune.snapshot, mp.scope).first()["passed"]
+    ref, strict = run_together(
+        lambda: addresses_restored(restored, mp.prune.snapshot, mp.scope).first()["addresses_restored"],
+        lambda: addresses_restored_strict(restored, mp.prune.snapshot, mp.scope).first()["passed"],
+    )
     return restored.sparkSession.createDataFrame(
         [(ref, bool(strict))], "addresses_restored string, restored_strict boolean"
     )
@@ -88,8 +91,10 @@ def prune_rollback_verdicts(mp: MigrateThenPrune, restored: DataFrame) -> DataFr
 def round_trip_verdicts(customers: DataFrame, addresses: DataFrame, original_customers: DataFrame,
                         original_addresses: DataFrame) -> DataFrame:
     """One row: whether both tables equal the originals as multisets over all columns."""
-    c = tables_equal(customers, original_customers.select(*customers.columns)).first()["equal"]
-    a = tables_equal(addresses, original_addresses.select(*addresses.columns)).first()["equal"]
+    c, a = run_together(
+        lambda: tables_equal(customers, original_customers.select(*customers.columns)).first()["equal"],
+        lambda: tables_equal(addresses, original_addresses.select(*addresses.columns)).first()["equal"],
+    )
     return customers.sparkSession.createDataFrame(
         [(bool(c), bool(a))], "customers_equal boolean, addresses_equal boolean"
     )
@@ -121,19 +126,27 @@ def runbook_report(run: RunCatalog, tables, publish_to: str | None = None, signe
     own checks pass. The ledger, scope and snapshots are dropped only when
     ``signed_off``.
     """
-    customers_snapshot = run.snapshot(CUSTOMERS, tables.customers)
-    addresses_snapshot = run.snapshot(ADDRESSES, tables.addresses)
-    backup_sums = checksums_match(tables.customers, customers_snapshot).first()["checksums_match"]
-    backup_counts = counts_match(tables.addresses, addresses_snapshot).first()["counts_match"]
+    customers_snapshot, addresses_snapshot = run_together(
+        lambda: run.snapshot(CUSTOMERS, tables.customers),
+        lambda: run.snapshot(ADDRESSES, tables.addresses),
+    )
+    backup_sums, backup_counts = run_together(
+        lambda: checksums_match(tables.customers, customers_snapshot).first()["checksums_match"],
+        lambda: counts_match(tables.addresses, addresses_snapshot).first()["counts_match"],
+    )
     backups_ok = backup_sums == "True" and backup_counts == "True"
     m = migrate_addresses(
         run, tables.feed, tables.export, tables.customers, tables.addresses,
         publish_to=publish_to if backups_ok else None,
         snapshots=(customers_snapshot, addresses_snapshot),
     )
-    grew = m.next_addresses.count() > addresses_snapshot.count()
-    wrong = incorrect_defaults(m.next_customers, m.ledger, m.scope).count()
-    rejected = m.rejected.count()
+    after, before, wrong, rejected = run_together(
+        m.next_addresses.count,
+        addresses_snapshot.count,
+        lambda: incorrect_defaults(m.next_customers, m.ledger, m.scope).count(),
+        m.rejected.count,
+    )
+    grew = after > before
     if signed_off:
         run.drop([LEDGER, SCOPE, f"backup_{CUSTOMERS}", f"backup_{ADDRESSES}"])
     steps = [
