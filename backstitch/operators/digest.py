@@ -3,8 +3,9 @@
 * ``ordered_checksum``: MD5 of row texts joined by ',' in key order. MD5 reads
   its input strictly in sequence, so the final hashing is one task by nature.
   Everything else stays parallel: rows are range-partitioned on the key and
-  each partition sorts its rows and joins their texts into one chunk; only the
-  chunks, one per partition, are gathered and fed to MD5 in key order.
+  each partition sorts its rows and joins their texts into chunks of bounded
+  size; only the chunks are gathered and fed to MD5 in key order, so no value
+  or batch in that last task grows with the table.
 * ``table_digest``: an order-free fingerprint computed with partial
   aggregation (a sum of per-row hash prefixes), the form to use at scale.
 * ``ordered_concat``: the same chunking for reports that must return one
@@ -25,22 +26,44 @@ from backstitch.session import shuffle_partitions
 
 CHUNK_SCHEMA = "_first long, _chunk string"
 
+# Upper bound, in characters, of one chunk of joined texts. Chunks, not
+# partitions, are what the final step handles, so its memory stays bounded
+# however large a partition grows.
+CHUNK_CHARS = 1 << 16
 
-def _chunks(pieces: DataFrame, sep: str, partitions: int | None) -> DataFrame:
-    """One row per range partition: its lowest key and its texts joined in key order."""
+
+def _chunks(pieces: DataFrame, sep: str, partitions: int | None, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Texts joined in key order, cut into chunks of at most about ``chunk_chars`` characters.
+
+    Each chunk carries the key of its first text, so sorting chunks by that
+    key restores the global order.
+    """
     parts = partitions or shuffle_partitions(pieces.sparkSession)
 
     def join_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        firsts: list[int] = []
+        chunks: list[str] = []
+        current: list[str] = []
+        size = 0
         first = None
-        texts: list[str] = []
         for batch in batches:
-            if batch.empty:
-                continue
-            if first is None:
-                first = int(batch["_o"].iloc[0])
-            texts.append(sep.join(batch["_t"].tolist()))
-        if first is not None:
-            yield pd.DataFrame({"_first": [first], "_chunk": [sep.join(texts)]})
+            for key, text in zip(batch["_o"].tolist(), batch["_t"].tolist()):
+                if first is None:
+                    first = int(key)
+                current.append(text)
+                size += len(text) + len(sep)
+                if size >= chunk_chars:
+                    firsts.append(first)
+                    chunks.append(sep.join(current))
+                    current, size, first = [], 0, None
+            if len(chunks) >= 64:
+                yield pd.DataFrame({"_first": firsts, "_chunk": chunks})
+                firsts, chunks = [], []
+        if current:
+            firsts.append(first)
+            chunks.append(sep.join(current))
+        if chunks:
+            yield pd.DataFrame({"_first": firsts, "_chunk": chunks})
 
     return (
         pieces.repartitionByRange(parts, "_o")
@@ -56,7 +79,8 @@ def _pieces(df: DataFrame, text: Column, order: str) -> DataFrame:
 
 
 def ordered_checksum(
-    df: DataFrame, text: Column, order: str, sep: str = ",", partitions: int | None = None
+    df: DataFrame, text: Column, order: str, sep: str = ",", partitions: int | None = None,
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """One row, ``checksum``: lowercase hex MD5 of the non-null ``text`` values in ``order``.
 
@@ -77,7 +101,7 @@ def ordered_checksum(
         yield pd.DataFrame({"checksum": [digest.hexdigest() if seen else None]})
 
     folded = (
-        _chunks(_pieces(df, text, order), sep, partitions)
+        _chunks(_pieces(df, text, order), sep, partitions, chunk_chars)
         .repartition(1)
         .sortWithinPartitions("_first")
         .mapInPandas(fold, "checksum string")
@@ -86,14 +110,15 @@ def ordered_checksum(
 
 
 def ordered_concat(
-    df: DataFrame, text: Column, order: str, sep: str = ",", partitions: int | None = None
+    df: DataFrame, text: Column, order: str, sep: str = ",", partitions: int | None = None,
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """One row, ``text``: the non-null values joined by ``sep`` in ``order``; null if none.
 
-    Sorting and joining happen per range partition; the final step joins one
-    chunk per partition.
+    Sorting and joining happen per range partition; the final step only joins
+    the chunks (the result is one value, so it is as large as the input).
     """
-    chunks = _chunks(_pieces(df, text, order), sep, partitions)
+    chunks = _chunks(_pieces(df, text, order), sep, partitions, chunk_chars)
     return chunks.agg(
         F.expr(f"listagg(_chunk, '{sep}') WITHIN GROUP (ORDER BY _first)").alias("text")
     )

@@ -25,6 +25,7 @@ from backstitch.concurrency import run_together
 from backstitch.functions.ids import customer_number, digits_value, is_digits
 from backstitch.functions.nulls import normalize_nulls
 from backstitch.operators.changes import append_rows, repoint_defaults
+from backstitch.operators.columns import fill_from_fallback, missing_fields, with_constants
 from backstitch.operators.checks import incorrect_defaults, incorrect_defaults_strict
 from backstitch.operators.dedup import keep_first
 from backstitch.operators.ids import assign_dense_ids
@@ -32,7 +33,10 @@ from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import latest_export
 from backstitch.tables import ADDRESSES, CUSTOMERS, FEED_VALUE_COLUMNS, LEDGER, SCOPE
 
+# Country code set on every new address.
 COUNTRY_ID = "AR"
+# Fields a new address cannot lack.
+REQUIRED_FIELDS = ("firstname", "lastname", "telephone")
 FEED_COLUMNS = ("buyer_id", "source_ordinal", *FEED_VALUE_COLUMNS)
 
 
@@ -42,6 +46,11 @@ def first_rows(feed: DataFrame) -> DataFrame:
     return keep_first(rows, "buyer_id", "source_ordinal").select(*FEED_COLUMNS)
 
 
+def enrich_feed(feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Feed rows joined to the customers they name (by ``buyer_id`` text); address fields stay the feed's."""
+    return feed.join(customers, "buyer_id")
+
+
 def choose_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
     """The chosen feed row of every buyer that is an exported customer, with what it becomes.
 
@@ -53,23 +62,17 @@ def choose_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
     customers = latest_export(export).select(
         F.col("entity_id").alias("buyer_id"), "firstname", "lastname", "phone_number"
     )
-    chosen = normalize_nulls(first_rows(feed), FEED_VALUE_COLUMNS).join(customers, "buyer_id")
-    telephone = F.coalesce(F.col("phone_number"), F.col("buyer_phone"))
-    reason = F.concat_ws(
-        ",",
-        F.when(F.col("firstname").isNull(), F.lit("firstname")),
-        F.when(F.col("lastname").isNull(), F.lit("lastname")),
-        F.when(telephone.isNull(), F.lit("telephone")),
-    )
+    chosen = enrich_feed(normalize_nulls(first_rows(feed), FEED_VALUE_COLUMNS), customers)
+    chosen = fill_from_fallback(chosen, "telephone", "phone_number", "buyer_phone")
     return chosen.select(
         *FEED_COLUMNS,
         "firstname",
         "lastname",
         "phone_number",
-        telephone.alias("telephone"),
+        "telephone",
         F.when(F.col("phone_number").isNotNull(), F.lit("export")).otherwise(F.lit("feed")).alias("phone_source"),
         customer_number(F.col("buyer_id")).alias("parent_id"),
-        reason.alias("reason"),
+        missing_fields(REQUIRED_FIELDS).alias("reason"),
     )
 
 
@@ -99,12 +102,12 @@ def next_start_id(addresses: DataFrame) -> int:
 
 def new_address_rows(chosen: DataFrame, start_id: int, country_id: str = COUNTRY_ID, materialize=None) -> DataFrame:
     """Accepted chosen rows with dense ids from ``start_id`` in feed order."""
-    accepted = chosen.where(F.col("reason") == "").select(
+    accepted = with_constants(chosen.where(F.col("reason") == ""), {"country_id": country_id}).select(
         "parent_id",
         "street",
         "city",
         "postcode",
-        F.lit(country_id).alias("country_id"),
+        "country_id",
         "firstname",
         "lastname",
         "telephone",

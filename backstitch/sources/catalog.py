@@ -92,3 +92,22 @@ class RunCatalog:
                 f"CREATE OR REPLACE VIEW `{target_db}`.`{_check_name(name)}` AS "
                 f"SELECT * FROM {self.qualified(table)}"
             )
+
+
+def write_table(df: DataFrame, target: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
+    """Deliver rows to a catalog table: ``append`` adds files, ``errorifexists`` creates it fresh.
+
+    Overwriting a table the same job reads is refused by Spark; write the
+    next version to a new table and switch a view to it instead (``publish``).
+    """
+    if mode not in ("append", "errorifexists"):
+        raise ValueError("mode must be 'append' or 'errorifexists'")
+    df.write.format(fmt).mode(mode).saveAsTable(target)
+
+
+def publish_if(run: RunCatalog, target_db: str, tables: list[tuple[str, str]], checks: dict) -> bool:
+    """Publish ``tables`` (in order) only when every check passed; returns whether it did."""
+    if not checks or not all(bool(v) for v in checks.values()):
+        return False
+    run.publish(target_db, tables)
+    return True

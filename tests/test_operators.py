@@ -102,14 +102,14 @@ def test_running_sum_matches_cumsum_with_tiny_chunks(spark):
     assert {(r["g"], r["pos"]): r["s"] for r in got.collect()} == want
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_ordered_checksum_equals_sequential_md5(spark, parts):
+@pytest.mark.parametrize("parts,chunk", [(1, 1 << 16), (3, 1 << 16), (8, 1 << 16), (3, 10)])
+def test_ordered_checksum_equals_sequential_md5(spark, parts, chunk):
     rows = [(i, None if i % 5 == 0 else f"{i}{i + 1}") for i in random.Random(1).sample(range(1, 400), 120)]
     df = spark.createDataFrame(rows, "id long, t string").repartition(4)
-    got = ordered_checksum(df, F.col("t"), "id", partitions=parts).first()["checksum"]
+    got = ordered_checksum(df, F.col("t"), "id", partitions=parts, chunk_chars=chunk).first()["checksum"]
     text = ",".join(t for _, t in sorted(rows) if t is not None)
     assert got == hashlib.md5(text.encode()).hexdigest()
-    joined = ordered_concat(df, F.col("t"), "id", partitions=parts).first()["text"]
+    joined = ordered_concat(df, F.col("t"), "id", partitions=parts, chunk_chars=chunk).first()["text"]
     assert joined == text
 
 
