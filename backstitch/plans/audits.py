@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from backstitch.functions.ids import digits_value, is_digits
 from backstitch.functions.nulls import normalize_nulls, null_if_token
 from backstitch.operators.approx import approx_distinct, approx_quantiles, hot_keys
+from backstitch.operators.changes import prune_candidates
 from backstitch.operators.checks import addresses_per_parent
-from backstitch.operators.membership import distinct_nonnull
+from backstitch.operators.membership import distinct_nonnull, filter_by_keys
 from backstitch.sources.export import EXPORT_VALUE_COLUMNS, latest_export
 
 
@@ -142,3 +143,37 @@ def address_count_quantiles(customers: DataFrame, addresses: DataFrame,
     return approx_quantiles(counts, "addresses", probabilities).select(
         "q", F.col("value").cast("long").alias("addresses")
     )
+
+
+def prune_shipping_at_risk(addresses: DataFrame, customers: DataFrame, scope: DataFrame) -> DataFrame:
+    """Scoped customers whose shipping default is an address the prune would delete.
+
+    The prune protects only billing defaults, so a separate shipping default
+    is left dangling; this lists them before the prune runs.
+    """
+    deleted = prune_candidates(addresses, customers, scope).select(F.col("entity_id").alias("_deleted"))
+    scoped = filter_by_keys(customers, "entity_id", scope, "entity_id").select("entity_id", "default_shipping")
+    return scoped.join(deleted, scoped["default_shipping"] == deleted["_deleted"], "left_semi")
+
+
+def default_pair_changes(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Customers whose (billing, shipping) pair differs from the snapshot's, or who are in only one table.
+
+    The detail behind a failed checksum check: entity_id, the snapshot's pair
+    and the current pair (null where a side is absent or null).
+    """
+    now = customers.select(
+        "entity_id", F.col("default_billing").alias("billing"), F.col("default_shipping").alias("shipping"),
+        F.lit(True).alias("_now"),
+    )
+    then = snapshot.select(
+        "entity_id", F.col("default_billing").alias("backup_billing"),
+        F.col("default_shipping").alias("backup_shipping"), F.lit(True).alias("_then"),
+    )
+    j = then.join(now, "entity_id", "full_outer")
+    same = (
+        F.col("_now").isNotNull() & F.col("_then").isNotNull()
+        & F.col("billing").eqNullSafe(F.col("backup_billing"))
+        & F.col("shipping").eqNullSafe(F.col("backup_shipping"))
+    )
+    return j.where(~same).select("entity_id", "backup_billing", "backup_shipping", "billing", "shipping")

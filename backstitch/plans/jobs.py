@@ -497,3 +497,21 @@ def approx_hot_buyers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_address_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return audits.address_count_quantiles(t.customers, t.addresses)
+
+
+def prune_shipping_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoped customers whose separate shipping default the prune would delete."""
+    t = _tables(spark, folder)
+    return audits.prune_shipping_at_risk(t.addresses, t.customers, t.scope)
+
+
+def default_pair_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose default pair differs from the backup's (the detail of the checksum check)."""
+    t = _tables(spark, folder)
+    return audits.default_pair_changes(t.customers, t.customers_backup)
+
+
+def migration_plan_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry-run counts and id range of the next migration, before anything is written."""
+    t = _tables(spark, folder)
+    return migration.plan_summary(t.feed, t.export, t.addresses)

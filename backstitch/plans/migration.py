@@ -287,3 +287,37 @@ def migration_verdicts(m: Migration) -> DataFrame:
 def strict_default_problems(m: Migration) -> DataFrame:
     """The strict default check over the next tables."""
     return incorrect_defaults_strict(m.next_customers, m.ledger, m.scope, m.next_addresses)
+
+
+def plan_summary(feed: DataFrame, export: DataFrame, addresses: DataFrame) -> DataFrame:
+    """A dry run: what a migration of ``feed`` would do, without writing anything.
+
+    One row: feed rows, distinct buyer ids, buyers matching the export,
+    accepted and rejected chosen rows, feed rows matching no exported id, and
+    the id range the new addresses would take (null when none is accepted).
+    """
+    chosen = choose_rows(feed, export)
+    ids = export.select(F.col("entity_id").alias("_exported")).distinct().withColumn("_matched", F.lit(1))
+    per_buyer = feed.groupBy("buyer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = per_buyer.join(ids, F.col("buyer_id") == F.col("_exported"), "left")
+    feed_stats = flagged.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("feed_rows"),
+        F.count("buyer_id").alias("buyers"),
+        F.coalesce(F.sum(F.when(F.col("_matched").isNull(), F.col("_rows"))), F.lit(0)).alias("unmatched_rows"),
+    )
+    chosen_stats = chosen.agg(
+        F.count(F.lit(1)).alias("matched_buyers"),
+        F.count(F.when(F.col("reason") == "", F.lit(1))).alias("accepted"),
+        F.count(F.when(F.col("reason") != "", F.lit(1))).alias("rejected"),
+    )
+    start = next_start_id(addresses)
+    row = feed_stats.first().asDict() | chosen_stats.first().asDict()
+    first_id = start if row["accepted"] else None
+    last_id = start + row["accepted"] - 1 if row["accepted"] else None
+    spark = feed.sparkSession
+    return spark.createDataFrame(
+        [(row["feed_rows"], row["buyers"], row["matched_buyers"], row["accepted"], row["rejected"],
+          row["unmatched_rows"], first_id, last_id)],
+        "feed_rows long, buyers long, matched_buyers long, accepted long, rejected long, "
+        "unmatched_rows long, first_id long, last_id long",
+    )
