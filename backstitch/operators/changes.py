@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backstitch.operators.membership import distinct_nonnull, filter_by_keys, not_in
+from backstitch.operators.membership import exclude_keys, filter_by_keys, not_in
 
 
 def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -87,8 +87,7 @@ def restore_columns(
 
 def delete_by_keys(table: DataFrame, key: str, keys: DataFrame, key_col: str) -> DataFrame:
     """``table`` without the rows whose ``key`` is listed (keys naming no row remove nothing)."""
-    listed = distinct_nonnull(keys, key_col, "_drop_key")
-    return table.join(listed, table[key] == listed["_drop_key"], "left_anti")
+    return exclude_keys(table, key, keys, key_col)
 
 
 def prune_candidates(
@@ -103,7 +102,7 @@ def prune_candidates(
     nothing is deleted; an empty list deletes every in-scope address. Rows
     whose test is unknown survive.
     """
-    scoped = filter_by_keys(addresses, "parent_id", scope, scope_key)
+    scoped = filter_by_keys(addresses, "parent_id", scope, scope_key, skewed=True)
     keep_list = filter_by_keys(customers.select("entity_id", "default_billing"), "entity_id", scope, scope_key)
     return not_in(scoped, "entity_id", keep_list, "default_billing")
 
@@ -149,7 +148,5 @@ def prune_superseded(addresses: DataFrame, new_rows: DataFrame) -> DataFrame:
     One row per address whose ``parent_id`` has a new row and whose id is not
     one of the new rows.
     """
-    parents = distinct_nonnull(new_rows, "parent_id", "_migrated")
-    new_ids = distinct_nonnull(new_rows, "entity_id", "_new_id")
-    of_migrated = addresses.join(parents, addresses["parent_id"] == parents["_migrated"], "left_semi")
-    return of_migrated.join(new_ids, of_migrated["entity_id"] == new_ids["_new_id"], "left_anti")
+    of_migrated = filter_by_keys(addresses, "parent_id", new_rows, "parent_id", skewed=True)
+    return exclude_keys(of_migrated, "entity_id", new_rows, "entity_id")

@@ -210,8 +210,8 @@ def addresses_restored(addresses: DataFrame, snapshot: DataFrame, scope: DataFra
 
 def addresses_restored_strict(addresses: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """One row: ``passed``, ``extra`` and ``missing`` over the scoped rows of both tables."""
-    now = filter_by_keys(addresses, "parent_id", scope, "entity_id")
-    then = filter_by_keys(snapshot, "parent_id", scope, "entity_id")
+    now = filter_by_keys(addresses, "parent_id", scope, "entity_id", skewed=True)
+    then = filter_by_keys(snapshot, "parent_id", scope, "entity_id", skewed=True)
     diff = multiset_difference(now, then.select(*now.columns))
     return diff.select(((F.col("extra") == 0) & (F.col("missing") == 0)).alias("passed"), "extra", "missing")
 

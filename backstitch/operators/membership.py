@@ -5,8 +5,9 @@ when x is listed, unknown when x is null or the list holds a null, and true
 else. Spark plans an uncorrelated ``NOT IN`` as a null-aware anti join that
 always broadcasts the list, however large it is. These operators summarise the
 list into two scalars (is it empty, does it hold a null) and otherwise use
-plain equi-joins against the distinct non-null keys, which adaptive execution
-broadcasts only after measuring them and splits when a key is skewed.
+plain equi-joins against the distinct non-null keys: broadcast when the key
+set is counted under a fixed bound, a shuffle join above it, salted when the
+joined column can hold a hot key.
 """
 
 from __future__ import annotations
@@ -40,10 +41,59 @@ def distinct_nonnull(keys: DataFrame, col: str, alias: str) -> DataFrame:
     return keys.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def filter_by_keys(df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
+# Largest key set broadcast to every executor: a million 8-byte ids make a
+# hash relation of a few tens of megabytes. Larger sets take the salted path.
+BROADCAST_KEY_LIMIT = 1_000_000
+# Buckets a large side is spread over when it is joined to a large key set,
+# so that one key holding a third of all rows is split over this many tasks.
+SALT_BUCKETS = 32
+
+
+def join_key_set(
+    df: DataFrame,
+    col: str,
+    keys: DataFrame,
+    key_col: str,
+    how: str,
+    skewed: bool = False,
+    broadcast_limit: int = BROADCAST_KEY_LIMIT,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Semi or anti join (``how``) of ``df[col]`` against the distinct non-null ``keys[key_col]``.
+
+    The key set is counted first (only the count reaches the driver). Up to
+    ``broadcast_limit`` keys it is broadcast, and ``df`` is never shuffled.
+    Beyond that it is a shuffle join; when ``df[col]`` may be skewed (a
+    parent or buyer id, not a unique row id), every row of ``df`` gets a
+    random bucket and every key is replicated once per bucket, so the rows
+    of a hot key spread over ``salt_buckets`` tasks. A row still meets each
+    key exactly once, so the answer does not depend on the buckets drawn.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError("how must be 'left_semi' or 'left_anti'")
+    ids = distinct_nonnull(keys, key_col, "_key")
+    if ids.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        return df.join(F.broadcast(ids), df[col] == ids["_key"], how)
+    if not skewed:
+        return df.join(ids, df[col] == ids["_key"], how)
+    salted_keys = ids.withColumn("_key_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted = df.withColumn("_bucket", F.floor(F.rand(17) * salt_buckets).cast("int"))
+    cond = (salted[col] == salted_keys["_key"]) & (salted["_bucket"] == salted_keys["_key_bucket"])
+    return salted.join(salted_keys, cond, how).drop("_bucket")
+
+
+def filter_by_keys(
+    df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None, skewed: bool = False
+) -> DataFrame:
     """Rows whose ``col`` is in the key list (``IN`` semantics: nulls never match)."""
-    ids = distinct_nonnull(keys, key_col or col, "_key")
-    return df.join(ids, df[col] == ids["_key"], "left_semi")
+    return join_key_set(df, col, keys, key_col or col, "left_semi", skewed=skewed)
+
+
+def exclude_keys(
+    df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None, skewed: bool = False
+) -> DataFrame:
+    """Rows whose ``col`` is not in the key list, null ``col`` included (anti join, not ``NOT IN``)."""
+    return join_key_set(df, col, keys, key_col or col, "left_anti", skewed=skewed)
 
 
 def not_in_flag(df: DataFrame, col: str, keys: DataFrame, key_col: str, flag: str) -> DataFrame:
@@ -71,8 +121,7 @@ def not_in(df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None)
         return df
     if summary.has_null:
         return df.where(F.lit(False))
-    listed = distinct_nonnull(keys, key_col, "_key")
-    return df.where(F.col(col).isNotNull()).join(listed, F.col(col) == listed["_key"], "left_anti")
+    return exclude_keys(df.where(F.col(col).isNotNull()), col, keys, key_col)
 
 
 def any_not_in(df: DataFrame, cols: Sequence[str], keys: DataFrame, key_col: str) -> DataFrame:

@@ -16,16 +16,13 @@ from backstitch.functions.nulls import normalize_nulls, null_if_token
 from backstitch.operators.approx import approx_distinct, approx_quantiles, hot_keys
 from backstitch.operators.changes import prune_candidates
 from backstitch.operators.checks import addresses_per_parent
-from backstitch.operators.membership import distinct_nonnull, filter_by_keys
+from backstitch.operators.membership import distinct_nonnull, exclude_keys, filter_by_keys
 from backstitch.sources.export import EXPORT_VALUE_COLUMNS, latest_export
 
 
 def orphan_addresses(addresses: DataFrame, customers: DataFrame) -> DataFrame:
     """Addresses whose parent is null or names no customer: entity_id, parent_id."""
-    ids = customers.select(F.col("entity_id").alias("_customer"))
-    return addresses.join(ids, addresses["parent_id"] == ids["_customer"], "left_anti").select(
-        "entity_id", "parent_id"
-    )
+    return exclude_keys(addresses, "parent_id", customers, "entity_id", skewed=True).select("entity_id", "parent_id")
 
 
 def customers_without_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from backstitch.operators.columns import fill_from_fallback, missing_fields, wit
 from backstitch.operators.checks import incorrect_defaults, incorrect_defaults_strict
 from backstitch.operators.dedup import keep_first
 from backstitch.operators.ids import assign_dense_ids
+from backstitch.operators.membership import exclude_keys
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import latest_export
 from backstitch.tables import ADDRESSES, CUSTOMERS, FEED_VALUE_COLUMNS, LEDGER, SCOPE
@@ -78,8 +79,7 @@ def choose_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
 
 def unmatched_feed_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
     """Feed rows whose buyer id equals no exported id as text, null ids included."""
-    ids = export.select(F.col("entity_id").alias("_exported")).distinct()
-    return feed.join(ids, feed["buyer_id"] == ids["_exported"], "left_anti")
+    return exclude_keys(feed, "buyer_id", export, "entity_id", skewed=True)
 
 
 def scope_of(export: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -147,3 +147,18 @@ def test_hot_keys_and_quantiles(spark):
     nums = spark.createDataFrame([(i,) for i in range(1, 1001)], "n long")
     q = {r["q"]: r["value"] for r in approx_quantiles(nums, "n", [0.5, 0.9]).collect()}
     assert abs(q[0.5] - 500) <= 10 and abs(q[0.9] - 900) <= 10
+
+
+@pytest.mark.parametrize("limit,skewed", [(1_000_000, False), (0, False), (0, True)])
+def test_key_set_joins_agree_on_broadcast_and_salted_paths(spark, limit, skewed):
+    from backstitch.operators.membership import join_key_set
+
+    rows = [(i, 1 if i % 3 else i % 7) for i in range(300)] + [(1000, None)]
+    df = spark.createDataFrame(rows, "id long, k long")
+    keys = spark.createDataFrame([(1,), (2,), (None,), (1,)], "k long")
+    semi = sorted(r["id"] for r in join_key_set(df, "k", keys, "k", "left_semi", skewed=skewed,
+                                                 broadcast_limit=limit).collect())
+    anti = sorted(r["id"] for r in join_key_set(df, "k", keys, "k", "left_anti", skewed=skewed,
+                                                 broadcast_limit=limit).collect())
+    assert semi == sorted(i for i, k in rows if k in (1, 2))
+    assert anti == sorted(i for i, k in rows if k not in (1, 2))
