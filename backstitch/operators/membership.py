@@ -12,6 +12,7 @@ joined column can hold a hot key.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,6 +50,17 @@ BROADCAST_KEY_LIMIT = 1_000_000
 SALT_BUCKETS = 32
 
 
+_COUNTS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _bounded_count(keys: DataFrame, key_col: str, ids: DataFrame, limit: int) -> int:
+    """Distinct keys, counted up to ``limit + 1``; remembered per key DataFrame for its lifetime."""
+    seen = _COUNTS.setdefault(keys, {})
+    if (key_col, limit) not in seen:
+        seen[(key_col, limit)] = ids.limit(limit + 1).count()
+    return seen[(key_col, limit)]
+
+
 def join_key_set(
     df: DataFrame,
     col: str,
@@ -72,7 +84,7 @@ def join_key_set(
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
     ids = distinct_nonnull(keys, key_col, "_key")
-    if ids.limit(broadcast_limit + 1).count() <= broadcast_limit:
+    if _bounded_count(keys, key_col, ids, broadcast_limit) <= broadcast_limit:
         return df.join(F.broadcast(ids), df[col] == ids["_key"], how)
     if not skewed:
         return df.join(ids, df[col] == ids["_key"], how)
