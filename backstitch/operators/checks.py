@@ -18,6 +18,7 @@ from backstitch.functions.text import default_pair_text, verdict
 from backstitch.operators.compare import multiset_difference
 from backstitch.operators.digest import ordered_checksum
 from backstitch.operators.membership import any_not_in, distinct_nonnull, filter_by_keys
+from backstitch.operators.skew import BROADCAST_ROW_LIMIT, bounded_count, join_dimension
 
 
 def _scope_ids(scope: DataFrame, key: str = "entity_id") -> DataFrame:
@@ -122,10 +123,9 @@ def incorrect_defaults_strict(
     listed = distinct_nonnull(ledger, "address_entity_id", "_ledger_id").withColumn("_listed", F.lit(True))
     owners = addresses.select(F.col("entity_id").alias("_addr_id"), F.col("parent_id").alias("_owner"),
                               F.lit(True).alias("_exists"))
-    j = (
-        slots.join(listed, slots["address_id"] == listed["_ledger_id"], "left")
-        .join(owners, F.col("address_id") == F.col("_addr_id"), "left")
-    )
+    with_listed = join_dimension(slots, "address_id", listed, "_ledger_id", "left", skewed=True)
+    j = join_dimension(with_listed, "address_id", owners, "_addr_id", "left", skewed=True,
+                       dim_rows=bounded_count(addresses, BROADCAST_ROW_LIMIT))
     problem = (
         F.when(F.col("address_id").isNull(), F.lit("null"))
         .when(F.col("_listed").isNull(), F.lit("not_in_ledger"))

@@ -6,8 +6,8 @@ else. Spark plans an uncorrelated ``NOT IN`` as a null-aware anti join that
 always broadcasts the list, however large it is. These operators summarise the
 list into two scalars (is it empty, does it hold a null) and otherwise use
 plain equi-joins against the distinct non-null keys: broadcast when the key
-set is counted under a fixed bound, a shuffle join above it, salted when the
-joined column can hold a hot key.
+set is counted under a fixed bound, a shuffle join above it, with hot keys
+split off when the joined column can hold one (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.operators.skew import BROADCAST_ROW_LIMIT, join_dimension
+
 
 @dataclass(frozen=True)
 class KeyListSummary:
@@ -42,14 +44,6 @@ def distinct_nonnull(keys: DataFrame, col: str, alias: str) -> DataFrame:
     return keys.select(F.col(col).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-# Largest key set broadcast to every executor: a million 8-byte ids make a
-# hash relation of a few tens of megabytes. Larger sets take the salted path.
-BROADCAST_KEY_LIMIT = 1_000_000
-# Buckets a large side is spread over when it is joined to a large key set,
-# so that one key holding a third of all rows is split over this many tasks.
-SALT_BUCKETS = 32
-
-
 _COUNTS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
@@ -68,30 +62,23 @@ def join_key_set(
     key_col: str,
     how: str,
     skewed: bool = False,
-    broadcast_limit: int = BROADCAST_KEY_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    **sampling,
 ) -> DataFrame:
     """Semi or anti join (``how``) of ``df[col]`` against the distinct non-null ``keys[key_col]``.
 
-    The key set is counted first (only the count reaches the driver). Up to
-    ``broadcast_limit`` keys it is broadcast, and ``df`` is never shuffled.
-    Beyond that it is a shuffle join; when ``df[col]`` may be skewed (a
-    parent or buyer id, not a unique row id), every row of ``df`` gets a
-    random bucket and every key is replicated once per bucket, so the rows
-    of a hot key spread over ``salt_buckets`` tasks. A row still meets each
-    key exactly once, so the answer does not depend on the buckets drawn.
+    The key set is counted first (only the count reaches the driver) and
+    broadcast under ``broadcast_limit`` keys, so ``df`` is not shuffled.
+    Above it, a column that may be skewed (a parent or buyer id, not a
+    unique row id) has its hot keys split off and joined to a broadcast of
+    just those keys (``operators.skew``).
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
     ids = distinct_nonnull(keys, key_col, "_key")
-    if _bounded_count(keys, key_col, ids, broadcast_limit) <= broadcast_limit:
-        return df.join(F.broadcast(ids), df[col] == ids["_key"], how)
-    if not skewed:
-        return df.join(ids, df[col] == ids["_key"], how)
-    salted_keys = ids.withColumn("_key_bucket", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    salted = df.withColumn("_bucket", F.floor(F.rand(17) * salt_buckets).cast("int"))
-    cond = (salted[col] == salted_keys["_key"]) & (salted["_bucket"] == salted_keys["_key_bucket"])
-    return salted.join(salted_keys, cond, how).drop("_bucket")
+    rows = _bounded_count(keys, key_col, ids, broadcast_limit)
+    return join_dimension(df, col, ids, "_key", how, skewed=skewed, broadcast_limit=broadcast_limit,
+                          dim_rows=rows, **sampling)
 
 
 def filter_by_keys(
@@ -115,7 +102,8 @@ def not_in_flag(df: DataFrame, col: str, keys: DataFrame, key_col: str, flag: st
         return df.withColumn(flag, F.lit(True))
     marker = f"_{flag}_listed"
     listed = distinct_nonnull(keys, key_col, f"{marker}_key").withColumn(marker, F.lit(True))
-    joined = df.join(listed, df[col] == listed[f"{marker}_key"], "left")
+    rows = _bounded_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"), BROADCAST_ROW_LIMIT)
+    joined = join_dimension(df, col, listed, f"{marker}_key", "left", skewed=True, dim_rows=rows)
     unknown = F.lit(None).cast("boolean")
     value = (
         F.when(F.col(marker).isNotNull(), F.lit(False))
@@ -149,10 +137,13 @@ def any_not_in(df: DataFrame, cols: Sequence[str], keys: DataFrame, key_col: str
         return df.where(F.lit(False))
     out = df
     tests = []
+    rows = _bounded_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"), BROADCAST_ROW_LIMIT)
     for i, c in enumerate(cols):
         marker = f"_listed_{i}"
         side = distinct_nonnull(keys, key_col, f"{marker}_key").withColumn(marker, F.lit(True))
-        out = out.join(side, out[c] == side[f"{marker}_key"], "left").drop(f"{marker}_key")
+        out = join_dimension(out, c, side, f"{marker}_key", "left", skewed=True, dim_rows=rows).drop(
+            f"{marker}_key"
+        )
         tests.append(F.col(c).isNotNull() & F.col(marker).isNull())
     qualifies = tests[0]
     for t in tests[1:]:

@@ -150,15 +150,28 @@ def test_hot_keys_and_quantiles(spark):
 
 
 @pytest.mark.parametrize("limit,skewed", [(1_000_000, False), (0, False), (0, True)])
-def test_key_set_joins_agree_on_broadcast_and_salted_paths(spark, limit, skewed):
+def test_key_set_joins_agree_on_every_path(spark, limit, skewed):
     from backstitch.operators.membership import join_key_set
 
     rows = [(i, 1 if i % 3 else i % 7) for i in range(300)] + [(1000, None)]
     df = spark.createDataFrame(rows, "id long, k long")
     keys = spark.createDataFrame([(1,), (2,), (None,), (1,)], "k long")
+    sampling = {"fraction": 1.0, "min_sample": 1} if skewed else {}
     semi = sorted(r["id"] for r in join_key_set(df, "k", keys, "k", "left_semi", skewed=skewed,
-                                                 broadcast_limit=limit).collect())
+                                                 broadcast_limit=limit, **sampling).collect())
     anti = sorted(r["id"] for r in join_key_set(df, "k", keys, "k", "left_anti", skewed=skewed,
-                                                 broadcast_limit=limit).collect())
+                                                 broadcast_limit=limit, **sampling).collect())
     assert semi == sorted(i for i, k in rows if k in (1, 2))
     assert anti == sorted(i for i, k in rows if k not in (1, 2))
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from backstitch.operators.skew import hot_keys, join_dimension
+
+    big = spark.createDataFrame([(i, 7 if i % 2 else i % 500) for i in range(2000)] + [(9999, None)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(0, 600, 3) if k != 7] + [(7, "hot")], "dk long, v string")
+    assert hot_keys(big, "k", fraction=1.0, min_sample=1) == [7]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = join_dimension(big, "k", dim, "dk", how, skewed=True, broadcast_limit=0, fraction=1.0, min_sample=1)
+        plain = big.join(dim, big["k"] == dim["dk"], how)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), how
