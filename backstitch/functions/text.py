@@ -25,11 +25,24 @@ def default_pair_text(billing: str = "default_billing", shipping: str = "default
     return F.concat(F.col(billing).cast("string"), F.col(shipping).cast("string"))
 
 
+def wall_clock_text(ts: Column) -> Column:
+    """A ``timestamp_ntz`` as 'YYYY-MM-DD HH:MM:SS.ffffff', independent of the session time zone.
+
+    Casting to string keeps the wall clock but drops trailing zeros of the
+    fraction; the fraction is padded back to six digits.
+    """
+    text = ts.cast("string")
+    fraction = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
 def value_text(df: DataFrame, name: str) -> Column:
     """A column's value as text: decimal integers, fixed-width timestamps."""
     dtype = df.schema[name].dataType
     col = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return wall_clock_text(col)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, TIMESTAMP_TEXT)
     if isinstance(dtype, T.StringType):
         return col

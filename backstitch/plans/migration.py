@@ -142,7 +142,7 @@ def ledger_of(new_addresses: DataFrame, start_id: int) -> DataFrame:
 
 def address_defaults(run_time: dt.datetime) -> dict:
     """Values for the address columns a migration does not set."""
-    stamp = F.lit(run_time).cast("timestamp_ntz")
+    stamp = F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return {"created_at": stamp, "updated_at": stamp, "is_active": F.lit(1)}
 
 

@@ -175,3 +175,19 @@ def test_hot_key_split_join_equals_plain_join(spark):
         split = join_dimension(big, "k", dim, "dk", how, skewed=True, broadcast_limit=0, fraction=1.0, min_sample=1)
         plain = big.join(dim, big["k"] == dim["dk"], how)
         assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), how
+
+
+def test_wall_clock_text_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from backstitch.functions.text import wall_clock_text
+
+    values = [dt.datetime(2025, 3, 9, 2, 30, 0), dt.datetime(2015, 2, 14, 11, 45, 26, 202960), None]
+    df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(wall_clock_text(F.col("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2025-03-09 02:30:00.000000", "2015-02-14 11:45:26.202960", None]
