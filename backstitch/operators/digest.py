@@ -109,6 +109,44 @@ def ordered_checksum(
     return folded.agg(F.max("checksum").alias("checksum"))
 
 
+def ordered_checksums_by(
+    df: DataFrame, text: Column, order: str, by: Column, sep: str = ",", partitions: int | None = None,
+    chunk_chars: int = CHUNK_CHARS,
+) -> DataFrame:
+    """``group`` and ``checksum`` per value of ``by``: the ordered checksum of each group separately.
+
+    With ``by`` an id range (for example ``floor(entity_id / 1000000)``) every
+    group is hashed by its own task, so the check scales out; two tables agree
+    when all their group checksums do.
+    """
+
+    def fold(batch: pd.DataFrame) -> pd.DataFrame:
+        digest = hashlib.md5()
+        ordered = batch.sort_values("_first")
+        digest.update(sep.join(ordered["_chunk"].tolist()).encode("utf-8"))
+        return pd.DataFrame({"group": [batch["_group"].iloc[0]], "checksum": [digest.hexdigest()]})
+
+    keyed = df.select(by.cast("long").alias("_group"), F.col(order).cast("long").alias("_o"),
+                      text.alias("_t")).where(F.col("_t").isNotNull())
+    parts = partitions or shuffle_partitions(df.sparkSession)
+
+    def join_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, rows in batch.groupby("_group", sort=False):
+                out = []
+                for start in range(0, len(rows), 4096):
+                    piece = rows.iloc[start:start + 4096]
+                    out.append((int(group), int(piece["_o"].iloc[0]), sep.join(piece["_t"].tolist())))
+                yield pd.DataFrame(out, columns=["_group", "_first", "_chunk"])
+
+    chunks = (
+        keyed.repartitionByRange(parts, "_group", "_o")
+        .sortWithinPartitions("_group", "_o")
+        .mapInPandas(join_partition, "_group long, _first long, _chunk string")
+    )
+    return chunks.groupBy("_group").applyInPandas(fold, "group long, checksum string")
+
+
 def ordered_concat(
     df: DataFrame, text: Column, order: str, sep: str = ",", partitions: int | None = None,
     chunk_chars: int = CHUNK_CHARS,

@@ -82,9 +82,15 @@ def join_key_set(
 
 
 def filter_by_keys(
-    df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None, skewed: bool = False
+    df: DataFrame, col: str, keys, key_col: str | None = None, skewed: bool = False
 ) -> DataFrame:
-    """Rows whose ``col`` is in the key list (``IN`` semantics: nulls never match)."""
+    """Rows whose ``col`` is in the key list (``IN`` semantics: nulls never match).
+
+    ``keys`` is a DataFrame, or a short Python list of literals, which becomes
+    an ``IN`` filter that reaches the Parquet scan.
+    """
+    if isinstance(keys, (list, tuple, set, frozenset)):
+        return df.where(F.col(col).isin([k for k in keys if k is not None]))
     return join_key_set(df, col, keys, key_col or col, "left_semi", skewed=skewed)
 
 

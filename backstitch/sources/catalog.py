@@ -111,3 +111,8 @@ def publish_if(run: RunCatalog, target_db: str, tables: list[tuple[str, str]], c
         return False
     run.publish(target_db, tables)
     return True
+
+
+def drop_run_tables(run: RunCatalog, names: list[str]) -> list[str]:
+    """After sign-off, drop the named tables of ``run`` (ledger, scope, snapshots) and nothing else."""
+    return run.drop(names)

@@ -90,6 +90,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def open_table(spark: SparkSession, source: str) -> DataFrame:
+    """A table by catalog name (``db.table``) or by the path of a Parquet folder or file."""
+    if "/" in source or ":" in source:
+        return spark.read.parquet(source)
+    return spark.table(source)
+
+
 @dataclass
 class ShopTables:
     """Lazily opened tables of one shop database stored as a folder of Parquet files."""

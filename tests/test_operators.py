@@ -191,3 +191,24 @@ def test_wall_clock_text_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == ["2025-03-09 02:30:00.000000", "2015-02-14 11:45:26.202960", None]
+
+
+def test_checksums_by_group_equal_per_group_md5(spark):
+    from backstitch.operators.digest import ordered_checksums_by
+
+    rows = [(i, f"{i}x") for i in random.Random(5).sample(range(1, 5000), 900)]
+    df = spark.createDataFrame(rows, "id long, t string").repartition(3)
+    got = {r["group"]: r["checksum"] for r in
+           ordered_checksums_by(df, F.col("t"), "id", F.floor(F.col("id") / 1000), partitions=4).collect()}
+    want = {}
+    for g in {i // 1000 for i, _ in rows}:
+        text = ",".join(t for i, t in sorted(rows) if i // 1000 == g)
+        want[g] = hashlib.md5(text.encode()).hexdigest()
+    assert got == want
+
+
+def test_filter_by_literal_keys(spark):
+    from backstitch.operators.membership import filter_by_keys
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "k long")
+    assert [r["k"] for r in filter_by_keys(df, "k", [2, None]).collect()] == [2]
