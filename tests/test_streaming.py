@@ -59,3 +59,36 @@ def test_ingest_parses_each_file_once_across_restarts(spark, data_root):
         job.start(read_landed_lines(spark, f"{base}/landing"), f"{base}/ck").awaitTermination()
     job.start(read_landed_lines(spark, f"{base}/landing"), f"{base}/ck").awaitTermination()
     assert as_multiset(job.rows(spark).collect()) == as_multiset(jobs.read_address_feed(spark, folder).collect())
+
+
+def test_quarantine_and_unmatched_streams(spark, data_root):
+    folder = f"{data_root}/odd"
+    feed = spark.read.parquet(f"{folder}/address_feed.parquet")
+    export = spark.read.parquet(f"{folder}/customer_export.parquet")
+    for base, wave in land_in_waves(spark, feed, 2):
+        wave.write.mode("append").parquet(f"{base}/landing")
+        stream = feed_stream.read_feed_stream(spark, f"{base}/landing")
+        feed_stream.start_quarantine(stream, f"{base}/q", f"{base}/passed", f"{base}/ck_q").awaitTermination()
+        feed_stream.start_unmatched_buyers(stream, export, f"{base}/u", f"{base}/ck_u").awaitTermination()
+    rows = feed.collect()
+    digits = {str(i) for i in range(10)}
+
+    def problem(b):
+        if b is None:
+            return "null_id"
+        return None if b and set(b) <= digits else "bad_id"
+
+    want_q = [(r["source_ordinal"], r["buyer_id"], problem(r["buyer_id"])) for r in rows if problem(r["buyer_id"])]
+    assert as_multiset(feed_stream.quarantined(spark, f"{base}/q").collect()) == as_multiset(want_q)
+    passed = spark.read.parquet(f"{base}/passed").drop("batch")
+    assert passed.count() + len(want_q) == len(rows)
+
+    exported = {r["entity_id"] for r in export.collect()}
+    stats = {}
+    for r in rows:
+        b = r["buyer_id"]
+        if b is not None and b not in exported:
+            n, first = stats.get(b, (0, r["source_ordinal"]))
+            stats[b] = (n + 1, min(first, r["source_ordinal"]))
+    want_u = [(b, n, first) for b, (n, first) in stats.items()]
+    assert as_multiset(feed_stream.unmatched_buyers(spark, f"{base}/u").collect()) == as_multiset(want_u)
