@@ -186,14 +186,18 @@ def migrate_addresses(
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    steps = [lambda: run.save("chosen_rows", choose_rows(feed, export))]
+    # The run assumes a single writer, so the starting id can be read from the
+    # input while the snapshots of that same input are written.
+    steps = [
+        lambda: run.save("chosen_rows", choose_rows(feed, export)),
+        lambda: start_id if start_id is not None else next_start_id(addresses),
+    ]
     if snapshots is None:
         steps += [lambda: run.snapshot(CUSTOMERS, customers), lambda: run.snapshot(ADDRESSES, addresses)]
-        chosen, customers_snapshot, addresses_snapshot = run_together(*steps)
+        chosen, start, customers_snapshot, addresses_snapshot = run_together(*steps)
     else:
-        (chosen,) = run_together(*steps)
+        chosen, start = run_together(*steps)
         customers_snapshot, addresses_snapshot = snapshots
-    start = start_id if start_id is not None else next_start_id(addresses_snapshot)
     new_addresses = run.save(
         "new_addresses",
         new_address_rows(chosen, start, country_id, materialize=lambda df: df.checkpoint(eager=True)),
