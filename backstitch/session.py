@@ -43,5 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Partitions for a range exchange: the session's shuffle partitions, or the cluster's cores if more.
+
+    Adaptive execution can merge small range partitions afterwards but never
+    splits them, so the count must already cover every core of the cluster.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
