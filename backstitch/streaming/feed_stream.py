@@ -4,9 +4,9 @@ Rows arrive in ascending ``source_ordinal``, in micro-batches of any size.
 Aggregations keep their state in Spark's state store (checkpointed with the
 query) and emit the keys a batch touched, in update mode; a ``foreachBatch``
 sink writes those updates per batch, so the latest update of each key is
-the running answer. The migration keeps its state in its own output tables:
-a buyer chosen in an earlier batch is never chosen again, and new ids
-continue after the largest id written so far.
+the running answer. The migration passes each buyer's first row on once
+(a stateful step over the state store), and new ids continue after the last
+id an earlier batch used.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from backstitch.functions.ids import DIGITS_PATTERN
 from backstitch.plans.migration import COUNTRY_ID, choose_rows, new_address_rows, next_start_id
@@ -118,15 +119,53 @@ def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
     return rows.drop("batch")
 
 
+FIRST_ROW_SCHEMA = (
+    "buyer_id string, source_ordinal long, street string, city string, postcode string, buyer_phone string"
+)
+
+
+def first_rows_once(stream: DataFrame) -> DataFrame:
+    """Each buyer's first row, emitted once, the state store remembering which buyers were seen.
+
+    Rows must arrive in ascending ``source_ordinal`` (a later batch cannot
+    hold an earlier row), which is how the feed is delivered. While a
+    buyer's rows of a batch are read only the running minimum is kept, so
+    memory does not grow with a hot buyer's row count.
+    """
+    cols = ["buyer_id", "source_ordinal", "street", "city", "postcode", "buyer_phone"]
+
+    def first_row_once(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            row = batch.loc[[batch["source_ordinal"].idxmin()]]
+            if best is None or int(row["source_ordinal"].iloc[0]) < int(best["source_ordinal"].iloc[0]):
+                best = row
+        if best is not None:
+            state.update((True,))
+            yield best[cols]
+
+    rows = stream.where(F.col("buyer_id").isNotNull()).select(*cols)
+    return rows.groupBy("buyer_id").applyInPandasWithState(
+        first_row_once, FIRST_ROW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 class StreamingMigration:
     """The address migration run per micro-batch, appending addresses, ledger and default updates.
 
-    ``out`` holds the run's tables: ``chosen`` (every buyer whose first row
-    was decided, accepted or not), ``addresses``, ``ledger``, ``rejected``
-    and ``defaults`` (customer id and its new default address). A buyer
-    already in ``chosen`` is skipped, so a buyer rejected on its first row
-    is never migrated from a later one, and a replayed batch rewrites only
-    its own partition.
+    A stateful step (``first_rows_once``) passes on each buyer's first row
+    exactly once, so a buyer rejected on its first row is never migrated
+    from a later one, and each batch only handles its own new buyers. ``out``
+    holds the run's tables: ``chosen``, ``addresses``, ``ledger``,
+    ``rejected``, ``defaults`` (customer id and its new default address) and
+    ``progress`` (the last id each batch used, so ids continue densely). A
+    replayed batch rewrites only its own partitions.
     """
 
     def __init__(self, export: DataFrame, addresses: DataFrame, out: str, country_id: str = COUNTRY_ID):
@@ -138,19 +177,18 @@ class StreamingMigration:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        chosen = choose_rows(batch, self.export)
-        earlier = read_batches(spark, self.path("chosen"), before=batch_id)
-        if earlier is not None:
-            chosen = chosen.join(earlier.select("buyer_id"), "buyer_id", "left_anti")
+    def next_id(self, spark: SparkSession, batch_id: int) -> int:
+        progress = read_batches(spark, self.path("progress"), "last_id long", before=batch_id)
+        if progress is None:
+            return self.base_start
+        top = progress.agg(F.max("last_id").alias("m")).first()["m"]
+        return self.base_start if top is None else max(self.base_start, int(top) + 1)
+
+    def handle(self, firsts: DataFrame, batch_id: int) -> None:
+        spark = firsts.sparkSession
+        chosen = choose_rows(firsts.withColumn("order_ref", F.lit(None).cast("string")), self.export)
         chosen = chosen.checkpoint(eager=True)
-        written = read_batches(spark, self.path("addresses"), before=batch_id)
-        start = self.base_start
-        if written is not None:
-            top = written.agg(F.max("entity_id").alias("m")).first()["m"]
-            if top is not None:
-                start = max(start, int(top) + 1)
+        start = self.next_id(spark, batch_id)
         new_rows = new_address_rows(chosen, start, self.country_id,
                                     materialize=lambda df: df.checkpoint(eager=True)).checkpoint(eager=True)
         write_batch(chosen.select("buyer_id", "source_ordinal", "reason"), self.path("chosen"), batch_id)
@@ -160,9 +198,11 @@ class StreamingMigration:
                     self.path("rejected"), batch_id)
         write_batch(new_rows.groupBy("parent_id").agg(F.max("entity_id").alias("new_default")),
                     self.path("defaults"), batch_id)
+        last = new_rows.agg(F.max("entity_id").alias("last_id"))
+        write_batch(last.where(F.col("last_id").isNotNull()), self.path("progress"), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return _start(stream, self.handle, checkpoint, "append", available_now)
+        return _start(first_rows_once(stream), self.handle, checkpoint, "append", available_now)
 
     def addresses(self, spark: SparkSession) -> DataFrame:
         rows = read_batches(spark, self.path("addresses"))
