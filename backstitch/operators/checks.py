@@ -1,6 +1,6 @@
 """Validations around a migration, a prune and their rollbacks.
 
-By default a check answers what the original runbook's SQL answers, under its
+By default a check answers what the runbook's SQL check answers, under its
 column name, even where that SQL tests less than its name promises. The
 ``*_strict`` forms test what the name promises; publishing gates on those.
 

@@ -49,7 +49,7 @@ NEW_ADDRESS_COLUMNS = (
 )
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     """The plain-SQL statement of a job's answer, over views named like the tables."""
     return resources.files("backstitch.plans").joinpath("sql", f"{name}.sql").read_text()
 

@@ -22,9 +22,9 @@ SQL_NAMES = sorted(
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", SQL_NAMES)
-def test_job_equals_reference_sql(spark, data_root, dataset, name):
+def test_job_equals_answer_sql(spark, data_root, dataset, name):
     folder = f"{data_root}/{dataset}"
     result = getattr(jobs, name)(spark, folder)
-    expected = duck_for(folder).sql(jobs.reference_sql(name))
+    expected = duck_for(folder).sql(jobs.answer_sql(name))
     assert list(result.columns) == list(expected.columns)
     assert as_multiset(result.collect()) == as_multiset(expected.fetchall())
