@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backstitch.operators.membership import exclude_keys, filter_by_keys, not_in
+from backstitch.operators.membership import distinct_nonnull, exclude_keys, filter_by_keys, summarize_keys
+from backstitch.operators.skew import join_dimension
 
 
 def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -90,21 +91,48 @@ def delete_by_keys(table: DataFrame, key: str, keys: DataFrame, key_col: str) ->
     return exclude_keys(table, key, keys, key_col)
 
 
-def prune_candidates(
+def prune_flags(
     addresses: DataFrame,
     customers: DataFrame,
     scope: DataFrame,
     scope_key: str = "entity_id",
+    flag: str = "_deleted",
 ) -> DataFrame:
-    """Addresses a prune deletes: in-scope parent and id ``NOT IN`` the in-scope billing defaults.
-
-    SQL semantics: a null among those defaults makes every test unknown, so
-    nothing is deleted; an empty list deletes every in-scope address. Rows
-    whose test is unknown survive.
+    """``addresses`` with boolean ``flag``: does the prune delete the row?
+
+    A row is deleted when its parent is in scope and its id is ``NOT IN`` the
+    in-scope customers' billing defaults, under SQL semantics: a null among
+    those defaults makes every test unknown, so nothing is deleted; an empty
+    list deletes every in-scope address. Rows whose test is unknown survive.
+    Both flags come from left joins against key sets (broadcast under a
+    counted bound), so the table is read once and never anti-joined with its
+    own deletions.
     """
-    scoped = filter_by_keys(addresses, "parent_id", scope, scope_key, skewed=True)
-    keep_list = filter_by_keys(customers.select("entity_id", "default_billing"), "entity_id", scope, scope_key)
-    return not_in(scoped, "entity_id", keep_list, "default_billing")
+    billing = filter_by_keys(customers.select("entity_id", "default_billing"), "entity_id", scope, scope_key)
+    summary = summarize_keys(billing, "default_billing")
+    scoped = distinct_nonnull(scope, scope_key, "_scope_key").withColumn("_in_scope", F.lit(True))
+    flagged = join_dimension(addresses, "parent_id", scoped, "_scope_key", "left", skewed=True).drop("_scope_key")
+    in_scope = F.col("_in_scope").isNotNull()
+    if summary.empty:
+        deleted = in_scope
+    elif summary.has_null:
+        deleted = F.lit(False)
+    else:
+        listed = distinct_nonnull(billing, "default_billing", "_billing_key").withColumn("_is_billing", F.lit(True))
+        flagged = join_dimension(flagged, "entity_id", listed, "_billing_key", "left").drop("_billing_key")
+        deleted = in_scope & F.col("entity_id").isNotNull() & F.col("_is_billing").isNull()
+    return flagged.withColumn(flag, deleted).select(*addresses.columns, flag)
+
+
+def prune_candidates(
+    addresses: DataFrame,
+    customers: DataFrame,
+    scope: DataFrame,
+    scope_key: str = "entity_id",
+) -> DataFrame:
+    """Addresses a prune deletes (see ``prune_flags``), all columns unchanged."""
+    flagged = prune_flags(addresses, customers, scope, scope_key)
+    return flagged.where(F.col("_deleted")).drop("_deleted")
 
 
 def prune_non_default(
@@ -113,13 +141,10 @@ def prune_non_default(
     scope: DataFrame,
     scope_key: str = "entity_id",
 ) -> tuple[DataFrame, DataFrame]:
-    """Split ``addresses`` into (survivors, deleted) by ``prune_candidates``.
-
-    Survivors are computed by anti-joining the deleted ids, not by negating
-    the predicate, so rows whose test is unknown stay.
-    """
-    deleted = prune_candidates(addresses, customers, scope, scope_key)
-    survivors = delete_by_keys(addresses, "entity_id", deleted, "entity_id")
+    """Split ``addresses`` into (survivors, deleted): complementary filters of one flagged table."""
+    flagged = prune_flags(addresses, customers, scope, scope_key)
+    survivors = flagged.where(~F.col("_deleted")).drop("_deleted")
+    deleted = flagged.where(F.col("_deleted")).drop("_deleted")
     return survivors, deleted
 
 
