@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.functions.ids import customer_number
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv, export_keys
@@ -55,8 +56,10 @@ def fetch_customer_details(run: RunCatalog, feed: DataFrame, customers: DataFram
     require_columns(feed, [c for _, c in FEED_HEADERS], "address feed")
     found = run.save("customer_details", lookup_customers(customers, feed))
     csv_path = run.path("customer_details_csv")
-    export_customer_csv(found, csv_path)
-    ids = export_keys(found, "entity_id", run.path("customer_ids"))
+    _, ids = run_together(
+        lambda: export_customer_csv(found, csv_path),
+        lambda: export_keys(found, "entity_id", run.path("customer_ids")),
+    )
     return Lookup(customers=found, csv_path=csv_path, ids=ids)
 
 
