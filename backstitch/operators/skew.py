@@ -43,11 +43,6 @@ def bounded_count(df: DataFrame, limit: int) -> int:
     return seen[limit]
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it is counted at no more than ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if bounded_count(df, limit) <= limit else df
-
-
 def hot_keys(df: DataFrame, col: str, hot_share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, min_sample: int = MIN_SAMPLE) -> list:
     """Keys of ``df[col]`` holding at least ``hot_share`` of a sample; at most ``1 / hot_share`` keys."""
