@@ -52,3 +52,16 @@ def test_customer_csv_round_trip_keeps_values(spark):
     assert got[3] == ("two\nlines", "", "\\back")
     with pytest.raises(AnalysisException):
         export_customer_csv(df, run.path("csv"))
+
+
+def test_drop_run_tables_job_drops_exactly_the_run_tables(spark, data_root):
+    from backstitch.plans import jobs
+
+    got = {r["table_name"]: r["dropped"] for r in jobs.drop_run_tables(spark, f"{data_root}/sf0.001").collect()}
+    assert got == {
+        "backup_customer_entity": True,
+        "backup_customer_address_entity": True,
+        "new_address_ids": True,
+        "migration_scope": True,
+        "row_counts": False,
+    }
