@@ -92,3 +92,16 @@ def test_fail_mode_publishes_nothing_when_a_row_is_rejected(spark):
     ok = migration.migrate_addresses(passing, feed, export, customers, addresses, on_invalid="fail", publish_to=target)
     assert ok.published is True
     assert spark.table(f"{target}.customer_address_entity").count() == addresses.count() + 3
+
+
+def test_resume_is_idempotent(spark, data_root):
+    from backstitch.plans import runbook
+    from backstitch.tables import ShopTables
+
+    t = ShopTables(spark, f"{data_root}/odd")
+    run = RunCatalog(spark)
+    pending = runbook.resume_migration(t.customers, t.ledger, t.addresses, t.scope)
+    assert pending.count() > 0
+    repaired = runbook.repair_defaults(run, t.customers, pending)
+    assert repaired.count() == t.customers.count()
+    assert runbook.resume_migration(repaired, t.ledger, t.addresses, t.scope).count() == 0
