@@ -165,15 +165,20 @@ def sort_stretches(batches):
         same = sorter.equal(ranked[1:], ranked[:-1]) if len(ranked) > 1 else np.zeros(0, bool)
         repeated[ranked[1:][same]] = True
         repeated[ranked[:-1][same]] = True
-        hashes = sorter.sums.range(at, at + LENGTH).view(np.int64)
-        bounds = np.r_[0, np.cumsum(windows)]
-        shared = table.column("shares").to_numpy() > 1
-        flags = repeated[at]
+        # Other tasks need to know each different string once.
+        fresh = np.zeros(len(data) + 1, bool)
+        fresh[ranked[np.r_[True, ~same]]] = True
+        spread = fresh[at] & (table.column("shares").to_numpy()[stretch] > 1)
+
+        def lists(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+            ends = np.r_[0, np.cumsum(np.bincount(stretch[chosen], minlength=len(windows)))]
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[chosen]))
+
+        place = at - offsets[stretch]
         yield pa.RecordBatch.from_arrays([
-            table.column("row").combine_chunks(), table.column("start").combine_chunks(),
-            pa.array([np.flatnonzero(flags[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64())),
-            pa.array([hashes[a:b] if s else None for a, b, s in zip(bounds[:-1], bounds[1:], shared)], pa.list_(pa.int64()))],
-            ["row", "start", "repeated", "hashes"])
+            table.column("row").combine_chunks(), table.column("start").combine_chunks(), lists(place, repeated[at]),
+            lists(place, spread), lists(sorter.sums.range(at, at + LENGTH).view(np.int64), spread)],
+            ["row", "start", "repeated", "places", "hashes"])
 
     size = 0
     for rows in batches:
@@ -220,9 +225,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     parts = texts.join(wanted, "row").mapInArrow(
         cut, "row long, start long, windows long, anchor long, share long, shares long, distance long, bytes binary")
     settled = (parts.repartition("anchor", "share").sortWithinPartitions("anchor", "share")
-               .mapInArrow(sort_stretches, "row long, start long, repeated array<long>, hashes array<long>").checkpoint())
+               .mapInArrow(sort_stretches, "row long, start long, repeated array<long>, places array<long>, hashes array<long>").checkpoint())
     here = settled.select("row", "start", F.explode("repeated").alias("place")).select("row", (F.col("start") + F.col("place")).alias("start"))
-    spread = settled.where("hashes is not null").select("row", "start", F.posexplode("hashes").alias("place", "hash"))
+    spread = settled.select("row", "start", F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("hashes").alias("hash"))))
     twice = spread.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     there = spread.join(twice, "hash", "left_semi").select("row", (F.col("start") + F.col("place")).alias("start"))
     return copied.union(here.union(there).select("row", "start", (F.col("start") + LENGTH).alias("end")))
