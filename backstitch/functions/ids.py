@@ -14,13 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An id read as a number: digits with an optional all-zero fraction.
-NUMERIC_ID_PATTERN = r"^[0-9]+(\.0*)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMERIC_ID_PATTERN = r"^[0-9]+(\.0*)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strip_blanks(value: Column) -> Column:
     """Remove spaces and tabs at both ends (no other whitespace)."""
-    return F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(value, r"^[ \t]+|[ \t]+\z", "")
 
 
 def customer_number(value: Column) -> Column:

@@ -18,7 +18,7 @@ from backstitch.functions.text import default_pair_text, verdict
 from backstitch.operators.compare import multiset_difference
 from backstitch.operators.digest import ordered_checksum
 from backstitch.operators.membership import any_not_in, distinct_nonnull, filter_by_keys
-from backstitch.operators.skew import BROADCAST_ROW_LIMIT, bounded_count, join_dimension
+from backstitch.operators.skew import join_dimension, remembered_count
 
 
 def _scope_ids(scope: DataFrame, key: str = "entity_id") -> DataFrame:
@@ -125,7 +125,7 @@ def incorrect_defaults_strict(
                               F.lit(True).alias("_exists"))
     with_listed = join_dimension(slots, "address_id", listed, "_ledger_id", "left", skewed=True)
     j = join_dimension(with_listed, "address_id", owners, "_addr_id", "left", skewed=True,
-                       dim_rows=bounded_count(addresses, BROADCAST_ROW_LIMIT))
+                       dim_rows=remembered_count(addresses))
     problem = (
         F.when(F.col("address_id").isNull(), F.lit("null"))
         .when(F.col("_listed").isNull(), F.lit("not_in_ledger"))

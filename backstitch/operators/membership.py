@@ -47,12 +47,12 @@ def distinct_nonnull(keys: DataFrame, col: str, alias: str) -> DataFrame:
 _COUNTS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def _bounded_count(keys: DataFrame, key_col: str, ids: DataFrame, limit: int) -> int:
-    """Distinct keys, counted up to ``limit + 1``; remembered per key DataFrame for its lifetime."""
+def _key_count(keys: DataFrame, key_col: str, ids: DataFrame) -> int:
+    """Distinct keys; remembered per key DataFrame for its lifetime."""
     seen = _COUNTS.setdefault(keys, {})
-    if (key_col, limit) not in seen:
-        seen[(key_col, limit)] = ids.limit(limit + 1).count()
-    return seen[(key_col, limit)]
+    if key_col not in seen:
+        seen[key_col] = ids.count()
+    return seen[key_col]
 
 
 def join_key_set(
@@ -76,7 +76,7 @@ def join_key_set(
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
     ids = distinct_nonnull(keys, key_col, "_key")
-    rows = _bounded_count(keys, key_col, ids, broadcast_limit)
+    rows = _key_count(keys, key_col, ids)
     return join_dimension(df, col, ids, "_key", how, skewed=skewed, broadcast_limit=broadcast_limit,
                           dim_rows=rows, **sampling)
 
@@ -108,7 +108,7 @@ def not_in_flag(df: DataFrame, col: str, keys: DataFrame, key_col: str, flag: st
         return df.withColumn(flag, F.lit(True))
     marker = f"_{flag}_listed"
     listed = distinct_nonnull(keys, key_col, f"{marker}_key").withColumn(marker, F.lit(True))
-    rows = _bounded_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"), BROADCAST_ROW_LIMIT)
+    rows = _key_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"))
     joined = join_dimension(df, col, listed, f"{marker}_key", "left", skewed=True, dim_rows=rows)
     unknown = F.lit(None).cast("boolean")
     value = (
@@ -143,7 +143,7 @@ def any_not_in(df: DataFrame, cols: Sequence[str], keys: DataFrame, key_col: str
         return df.where(F.lit(False))
     out = df
     tests = []
-    rows = _bounded_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"), BROADCAST_ROW_LIMIT)
+    rows = _key_count(keys, key_col, distinct_nonnull(keys, key_col, "_key"))
     for i, c in enumerate(cols):
         marker = f"_listed_{i}"
         side = distinct_nonnull(keys, key_col, f"{marker}_key").withColumn(marker, F.lit(True))

@@ -35,12 +35,11 @@ MIN_SAMPLE = 10_000
 _COUNTS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def bounded_count(df: DataFrame, limit: int) -> int:
-    """Rows of ``df`` counted up to ``limit + 1``; remembered per DataFrame for its lifetime."""
-    seen = _COUNTS.setdefault(df, {})
-    if limit not in seen:
-        seen[limit] = df.limit(limit + 1).count()
-    return seen[limit]
+def remembered_count(df: DataFrame) -> int:
+    """Rows of ``df``; remembered per DataFrame for its lifetime."""
+    if df not in _COUNTS:
+        _COUNTS[df] = df.count()
+    return _COUNTS[df]
 
 
 def hot_keys(df: DataFrame, col: str, hot_share: float = HOT_SHARE,
@@ -71,7 +70,7 @@ def join_dimension(
     ``hot_share``, ``fraction`` or ``min_sample`` on to ``hot_keys``.
     """
     cond = big[col] == dim[dim_col]
-    rows = dim_rows if dim_rows is not None else bounded_count(dim, broadcast_limit)
+    rows = dim_rows if dim_rows is not None else remembered_count(dim)
     if rows <= broadcast_limit:
         return big.join(F.broadcast(dim), cond, how)
     hot = hot_keys(big, col, **sampling) if skewed else []

@@ -17,7 +17,7 @@ from backstitch.operators.approx import approx_distinct, approx_quantiles, hot_k
 from backstitch.operators.changes import prune_candidates
 from backstitch.operators.checks import addresses_per_parent
 from backstitch.operators.membership import distinct_nonnull, exclude_keys, filter_by_keys
-from backstitch.operators.skew import BROADCAST_ROW_LIMIT, bounded_count, join_dimension
+from backstitch.operators.skew import join_dimension, remembered_count
 from backstitch.sources.export import EXPORT_VALUE_COLUMNS, latest_export
 
 
@@ -48,7 +48,7 @@ def dangling_defaults(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     owners = addresses.select(F.col("entity_id").alias("_addr"), F.col("parent_id").alias("_owner"),
                               F.lit(True).alias("_exists"))
     j = join_dimension(slots, "address_id", owners, "_addr", "left", skewed=True,
-                       dim_rows=bounded_count(addresses, BROADCAST_ROW_LIMIT))
+                       dim_rows=remembered_count(addresses))
     problem = (
         F.when(F.col("_exists").isNull(), F.lit("missing"))
         .when(~F.col("_owner").eqNullSafe(F.col("entity_id")), F.lit("other_customer"))
@@ -114,7 +114,7 @@ def ledger_orphans(ledger: DataFrame, addresses: DataFrame, scope: DataFrame) ->
                               F.lit(True).alias("_exists"))
     scoped = distinct_nonnull(scope, "entity_id", "_scoped").withColumn("_in_scope", F.lit(True))
     owned = join_dimension(ledger, "address_entity_id", owners, "_addr", "left",
-                           dim_rows=bounded_count(addresses, BROADCAST_ROW_LIMIT))
+                           dim_rows=remembered_count(addresses))
     j = join_dimension(owned, "_owner", scoped, "_scoped", "left", skewed=True)
     reason = (
         F.when(F.col("_exists").isNull(), F.lit("missing"))

@@ -83,15 +83,18 @@ def unmatched_feed_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def scope_of(export: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The customers a run covers: all-digit exported ids, minus ids whose chosen row was rejected.
+    """The customers a run covers: all-digit exported ids, minus customers whose chosen row was rejected.
+
+    Ids are compared as numbers here: a row rejected for '7' also excludes a
+    customer exported as '07'.
 
     Exported customers without any feed row stay in, so later checks,
     prunes and rollbacks see them; quarantined customers leave, so a prune
     cannot take their addresses.
     """
-    ids = export.select("entity_id").where(is_digits(F.col("entity_id"))).distinct()
-    kept = ids.join(rejected.select(F.col("buyer_id").alias("entity_id")), "entity_id", "left_anti")
-    return kept.select(digits_value(F.col("entity_id")).alias("entity_id")).distinct()
+    ids = export.where(is_digits(F.col("entity_id"))).select(digits_value(F.col("entity_id")).alias("entity_id"))
+    left = rejected.select(digits_value(F.col("buyer_id")).alias("entity_id")).where(F.col("entity_id").isNotNull())
+    return ids.distinct().join(left, "entity_id", "left_anti")
 
 
 def next_start_id(addresses: DataFrame) -> int:

@@ -156,6 +156,13 @@ def first_rows_once(stream: DataFrame) -> DataFrame:
     )
 
 
+PROGRESS_SCHEMA = "first_id long, next_id long, last_ordinal long"
+ADDRESS_SCHEMA = (
+    "entity_id long, parent_id long, street string, city string, postcode string, country_id string, "
+    "firstname string, lastname string, telephone string, source_ordinal long, buyer_id string, phone_source string"
+)
+
+
 class StreamingMigration:
     """The address migration run per micro-batch, appending addresses, ledger and default updates.
 
@@ -164,8 +171,10 @@ class StreamingMigration:
     from a later one, and each batch only handles its own new buyers. ``out``
     holds the run's tables: ``chosen``, ``addresses``, ``ledger``,
     ``rejected``, ``defaults`` (customer id and its new default address) and
-    ``progress`` (the last id each batch used, so ids continue densely). A
-    replayed batch rewrites only its own partitions.
+    ``progress`` (the run's first id, the next free id and the last first-row
+    ordinal, so ids continue densely after a restart). A batch with a new buyer's
+    row from before those is refused. A replayed batch rewrites only its own
+    partitions.
     """
 
     def __init__(self, export: DataFrame, addresses: DataFrame, out: str, country_id: str = COUNTRY_ID):
@@ -177,18 +186,24 @@ class StreamingMigration:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def next_id(self, spark: SparkSession, batch_id: int) -> int:
-        progress = read_batches(spark, self.path("progress"), "last_id long", before=batch_id)
-        if progress is None:
-            return self.base_start
-        top = progress.agg(F.max("last_id").alias("m")).first()["m"]
-        return self.base_start if top is None else max(self.base_start, int(top) + 1)
+    def progress(self, spark: SparkSession, batch_id: int | None = None) -> tuple[int, int, int | None]:
+        """The run's first address id, the next free one, and the highest first-row ordinal so far.
+
+        All come from the run's own table once a batch is done, so a restarted
+        job goes on as the first one began, whatever the live table holds by then.
+        """
+        done = read_batches(spark, self.path("progress"), PROGRESS_SCHEMA, before=batch_id)
+        top = None if done is None else done.agg(F.min("first_id"), F.max("next_id"), F.max("last_ordinal")).first()
+        return (self.base_start, self.base_start, None) if top is None or top[0] is None else tuple(top)
 
     def handle(self, firsts: DataFrame, batch_id: int) -> None:
         spark = firsts.sparkSession
+        first_id, start, last_ordinal = self.progress(spark, batch_id)
         chosen = choose_rows(firsts.withColumn("order_ref", F.lit(None).cast("string")), self.export)
         chosen = chosen.checkpoint(eager=True)
-        start = self.next_id(spark, batch_id)
+        seen = chosen.agg(F.min("source_ordinal"), F.max("source_ordinal")).first()
+        if last_ordinal is not None and seen[0] is not None and seen[0] <= last_ordinal:
+            raise ValueError(f"feed row {seen[0]} arrived after row {last_ordinal}; rows must arrive in file order")
         new_rows = new_address_rows(chosen, start, self.country_id,
                                     materialize=lambda df: df.checkpoint(eager=True)).checkpoint(eager=True)
         write_batch(chosen.select("buyer_id", "source_ordinal", "reason"), self.path("chosen"), batch_id)
@@ -198,20 +213,23 @@ class StreamingMigration:
                     self.path("rejected"), batch_id)
         write_batch(new_rows.groupBy("parent_id").agg(F.max("entity_id").alias("new_default")),
                     self.path("defaults"), batch_id)
-        last = new_rows.agg(F.max("entity_id").alias("last_id"))
-        write_batch(last.where(F.col("last_id").isNotNull()), self.path("progress"), batch_id)
+        ordinals = [n for n in (last_ordinal, seen[1]) if n is not None]
+        state = (first_id, start + new_rows.count(), max(ordinals) if ordinals else None)
+        write_batch(spark.createDataFrame([state], PROGRESS_SCHEMA), self.path("progress"), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return _start(first_rows_once(stream), self.handle, checkpoint, "append", available_now)
 
     def addresses(self, spark: SparkSession) -> DataFrame:
-        rows = read_batches(spark, self.path("addresses"))
-        return rows.drop("batch")
+        """Every address created so far; an empty table if there is none."""
+        rows = read_batches(spark, self.path("addresses"), ADDRESS_SCHEMA)
+        return spark.createDataFrame([], ADDRESS_SCHEMA) if rows is None else rows.drop("batch")
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """``id`` from 1 in ascending address id, ``address_entity_id``."""
-        ids = read_batches(spark, self.path("ledger")).select(F.col("entity_id").alias("address_entity_id"))
-        return ids.select((F.col("address_entity_id") - F.lit(self.base_start) + 1).alias("id"), "address_entity_id")
+        first_id = self.progress(spark)[0]
+        return self.addresses(spark).select((F.col("entity_id") - first_id + 1).alias("id"),
+                                            F.col("entity_id").alias("address_entity_id"))
 
     def customers(self, customers: DataFrame) -> DataFrame:
         """The customer table with every batch's default updates applied."""

@@ -31,11 +31,11 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root, waves):
     addresses = spark.read.parquet(f"{folder}/customer_address_entity.parquet")
     migration = None
     for base, wave in land_in_waves(spark, feed, waves):
-        wave.write.mode("append").parquet(f"{base}/landing")
+        wave.repartition(6).write.mode("append").parquet(f"{base}/landing")
         stream = feed_stream.read_feed_stream(spark, f"{base}/landing")
         feed_stream.start_first_rows(stream, f"{base}/first", f"{base}/ck_first").awaitTermination()
         feed_stream.start_buyer_row_counts(stream, f"{base}/counts", f"{base}/ck_counts").awaitTermination()
-        migration = migration or feed_stream.StreamingMigration(export, addresses, f"{base}/migration")
+        migration = feed_stream.StreamingMigration(export, addresses, f"{base}/migration")
         migration.start(stream, f"{base}/ck_migration").awaitTermination()
     assert as_multiset(feed_stream.first_rows(spark, f"{base}/first").collect()) == as_multiset(
         jobs.first_feed_row_per_buyer(spark, folder).collect()
@@ -66,7 +66,7 @@ def test_quarantine_and_unmatched_streams(spark, data_root):
     feed = spark.read.parquet(f"{folder}/address_feed.parquet")
     export = spark.read.parquet(f"{folder}/customer_export.parquet")
     for base, wave in land_in_waves(spark, feed, 2):
-        wave.write.mode("append").parquet(f"{base}/landing")
+        wave.repartition(6).write.mode("append").parquet(f"{base}/landing")
         stream = feed_stream.read_feed_stream(spark, f"{base}/landing")
         feed_stream.start_quarantine(stream, f"{base}/q", f"{base}/passed", f"{base}/ck_q").awaitTermination()
         feed_stream.start_unmatched_buyers(stream, export, f"{base}/u", f"{base}/ck_u").awaitTermination()
@@ -92,3 +92,21 @@ def test_quarantine_and_unmatched_streams(spark, data_root):
             stats[b] = (n + 1, min(first, r["source_ordinal"]))
     want_u = [(b, n, first) for b, (n, first) in stats.items()]
     assert as_multiset(feed_stream.unmatched_buyers(spark, f"{base}/u").collect()) == as_multiset(want_u)
+
+
+def test_migration_without_matches_is_empty_and_late_rows_are_refused(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    feed = spark.read.parquet(f"{folder}/address_feed.parquet")
+    export = spark.read.parquet(f"{folder}/customer_export.parquet")
+    addresses = spark.read.parquet(f"{folder}/customer_address_entity.parquet")
+    base = f"{shared_dir(spark)}/stream_tests/{uuid.uuid4().hex}"
+    job = feed_stream.StreamingMigration(export.limit(0), addresses, f"{base}/none")
+    assert job.addresses(spark).count() == 0
+    firsts = feed.where("buyer_id is not null").dropDuplicates(["buyer_id"]).drop("order_ref", "order_date")
+    job.handle(firsts, 0)
+    assert job.addresses(spark).count() == 0 and job.ledger(spark).count() == 0
+    job = feed_stream.StreamingMigration(export, addresses, f"{base}/late")
+    middle = firsts.where("buyer_id <> '1'").agg(F.percentile_approx("source_ordinal", 0.5)).first()[0]
+    job.handle(firsts.where(F.col("source_ordinal") > middle), 0)
+    with pytest.raises(ValueError, match="file order"):
+        job.handle(firsts.where(F.col("source_ordinal") <= middle), 1)
