@@ -29,6 +29,7 @@ from backstitch.sources.export import latest_export
 from backstitch.sources.feed_csv import bind_records, feed_records, header_check, malformed_records, read_feed_lines
 from backstitch.tables import (
     ADDRESSES,
+    ADDRESS_COLUMNS,
     ADDRESSES_BACKUP,
     ALL_TABLES,
     CUSTOMERS,
@@ -277,8 +278,10 @@ def first_feed_row_per_buyer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _migrate(spark: SparkSession, folder: str, **kwargs) -> migration.Migration:
+    """Run the migration; its tables are published, addresses first, if all its checks pass."""
     t = _tables(spark, folder)
-    return migration.migrate_addresses(_run(spark), t.feed, t.export, t.customers, t.addresses, **kwargs)
+    return migration.migrate_addresses(_run(spark), t.feed, t.export, t.customers, t.addresses,
+                                       publish_to=PUBLISHED_DB, **kwargs)
 
 
 def migrate_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,16 +387,21 @@ def undo_migrate_and_prune(spark: SparkSession, folder: str) -> DataFrame:
 # Rollbacks ----------------------------------------------------------------------------
 
 
-def rollback_migration_customers(spark: SparkSession, folder: str) -> DataFrame:
+def _roll_back(spark: SparkSession, folder: str) -> rollback.Rollback:
+    """Write both rolled-back tables and publish them, customers first."""
     t = _tables(spark, folder)
-    return rollback.rollback_customers(t.customers, t.customers_backup, t.scope).select(
-        "entity_id", "default_billing", "default_shipping"
-    )
+    return rollback.rollback_migration(_run(spark), t.customers, t.addresses, t.customers_backup, t.ledger, t.scope,
+                                       publish_to=PUBLISHED_DB)
+
+
+def rollback_migration_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table after undoing the saved migration."""
+    return _roll_back(spark, folder).customers.select("entity_id", "default_billing", "default_shipping")
 
 
 def rollback_migration_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return rollback.rollback_addresses(t.addresses, t.ledger).select("entity_id", "parent_id")
+    """The address table after undoing the saved migration."""
+    return _roll_back(spark, folder).addresses.select("entity_id", "parent_id")
 
 
 def rollback_migration_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,7 +422,7 @@ def prune_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The address table after pruning scoped customers' non-default addresses."""
     t = _tables(spark, folder)
     p = prune.prune_addresses(_run(spark), t.addresses, t.customers, t.scope)
-    return p.survivors.select("entity_id", "parent_id")
+    return p.survivors.select(*ADDRESS_COLUMNS)
 
 
 def prune_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,16 @@ class RunCatalog:
         self.created: list[str] = []
         spark.sql(f"CREATE DATABASE `{self.name}` LOCATION '{self.location}'")
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, name: str) -> RunCatalog:
+        """An existing run by name, in any session that shares its catalog, to resume it or to drop its tables."""
+        run = cls.__new__(cls)
+        run.spark, run.name = spark, _check_name(name)
+        run.location = spark.catalog.getDatabase(name).locationUri.rstrip("/")
+        run.root = run.location.rsplit("/", 1)[0]
+        run.created = [t.name for t in spark.catalog.listTables(name) if not t.isTemporary]
+        return run
+
     def qualified(self, table: str) -> str:
         return f"`{self.name}`.`{_check_name(table)}`"
 
