@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backstitch.llm.arrays import BASE, PrefixHash, byte_table, mix, space_separated, text_blocks, words
+from backstitch.llm.storage import stored
 from backstitch.tables import read_table
 
 DEPTH = 5
-SLOTS = (8, 16, 20, 22, 22, 22)
+SLOTS = (8, 16, 19, 20, 22, 22)
 FREQUENT = 1 << 18
 END_WORD = 1
 
@@ -103,21 +104,27 @@ def log_factorial(n: np.ndarray) -> np.ndarray:
     return np.where(n < 32, small[np.minimum(n, 32).astype(int)], series)
 
 
+# Probabilities and shares are kept in one byte each: log-odds from -8 to 8, and 1/255 to 1 (0: no such node).
+CHANCE = 1 / (1 + np.exp(-np.linspace(-8, 8, 256)))
+SHARE = np.arange(256) / 255
+
+
 def weigh(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per depth, each slot's probability of a 1, and the share of its own estimate in the mixture."""
+    """Per depth, codes of each slot's probability of a 1, and of the share of its own estimate in the mixture."""
     depth = table.column("depth").to_numpy()
     model: list[tuple[np.ndarray, np.ndarray]] = []
     deeper = np.zeros(1 << SLOTS[DEPTH])
     for level in range(DEPTH, -1, -1):
         rows = table.filter(pa.array(depth == level))
-        slot, zeros, ones, above = (rows.column(c).to_numpy() for c in ("slot", "zeros", "ones", "above"))
+        slot, zeros, ones, above = (rows.column(c).to_numpy().astype(kind) for c, kind in
+                                     (("slot", int), ("zeros", float), ("ones", float), ("above", int)))
         own = log_factor(zeros) + log_factor(ones) - log_factorial(zeros + ones)
         below = own if level == DEPTH else deeper[slot]
         both = np.logaddexp(own, below)
-        chance, share = np.full(1 << SLOTS[level], 0.5, np.float32), np.zeros(1 << SLOTS[level], np.float32)
-        chance[slot] = (ones + 0.5) / (zeros + ones + 1)
-        share[slot] = 1 if level == DEPTH else np.exp(own - both)
-        model.append((chance, share.astype(np.float16)))
+        chance, share = np.zeros(1 << SLOTS[level], np.uint8), np.zeros(1 << SLOTS[level], np.uint8)
+        chance[slot] = np.clip(np.rint((np.log((ones + 0.5) / (zeros + 0.5)) + 8) * 255 / 16), 0, 255)
+        share[slot] = 255 if level == DEPTH else np.clip(np.rint(np.exp(own - both) * 255), 1, 255)
+        model.append((chance, share))
         if level:
             deeper = np.bincount(above, both - np.log(2), 1 << SLOTS[level - 1])
     return model[::-1]
@@ -127,15 +134,14 @@ def log_probability(key: np.ndarray, model: list[tuple[np.ndarray, np.ndarray]])
     """log10 of the mixture's probability of each string's last byte after the others."""
     total = np.zeros(len(key))
     for bit in range(8):
-        chance = np.full(len(key), 0.5)
+        chance, known = np.full(len(key), 0.5), np.zeros(len(key), bool)
         for depth in range(DEPTH, -1, -1):
             slot = nodes(key, depth, bit)
-            own, share = model[depth]
-            # A context that never occurred says nothing, so shorter ones decide.
-            chance = np.where(share[slot] > 0, chance + share[slot] * (own[slot] - chance), chance) if depth < DEPTH \
-                else np.where(share[slot] > 0, own[slot], np.nan)
-            if depth < DEPTH:
-                chance = np.where(np.isnan(chance), own[slot], chance)
+            own, share = CHANCE[model[depth][0][slot]], SHARE[model[depth][1][slot]]
+            # A context that never occurred says nothing, so the longest that did decides alone.
+            weight = np.where(known | (share == 0), share, 1)
+            chance += weight * (own - chance)
+            known |= share > 0
         total += np.log10(np.where((key >> np.uint64(7 - bit)) & np.uint64(1), chance, 1 - chance))
     return total
 
@@ -155,13 +161,14 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     plain = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"),
                         (F.crc32(F.coalesce(docs[doc_id].cast("string"), F.lit(""))) % 10 == 0).alias("held_out"))
     counts = (plain.where("not held_out").select("text").mapInArrow(count_corpus, "kind int, key long, n long")
-              .groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint())
+              .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = stored(counts)
     vocabulary = counts.where("kind = 0").select(F.col("key").alias("word"), F.col("n").alias("c"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     frequent = vocabulary.orderBy(F.desc("c"), "word").limit(FREQUENT).toArrow().sort_by("word")
     tree = (counts.where("kind = 1").select("key", "n")
             .mapInArrow(count_nodes, "depth int, slot int, zeros double, ones double, above int")
-            .groupBy("depth", "slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.min("above").alias("above")))
+            .groupBy("depth", "slot").agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones"), F.min("above").alias("above")))
     shared = spark.sparkContext.broadcast((weigh(tree.toArrow()), frequent.column("word").to_numpy(), frequent.column("c").to_numpy()))
 
     def score(batches):
@@ -187,7 +194,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     kind = plain.schema["doc_id"].dataType.simpleString()
     scored = plain.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_common long, logs double, "
                                      "score double, rest array<long>")
-    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rest").alias("word")).join(vocabulary, "word", "left").groupBy("row").agg(
         F.count("c").alias("n_rare"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + F.lit(0.1))).alias("rare_logs"))
     per_token = F.log10(F.lit(total + 0.1 * (distinct + 1)))
