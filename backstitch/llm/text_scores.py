@@ -146,6 +146,26 @@ def log_probability(key: np.ndarray, model: list[tuple[np.ndarray, np.ndarray]])
     return total
 
 
+class Memory:
+    """Log-probabilities of strings met before, one per slot of a fixed table."""
+
+    def __init__(self, bits: int = 20):
+        self.shift = np.uint64(64 - bits)
+        self.key = np.full(1 << bits, 2**64 - 1, np.uint64)
+        self.value = np.zeros(1 << bits)
+
+    def look_up(self, key: np.ndarray, model: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        slot = (mix(key * np.uint64(BASE)) >> self.shift).astype(np.int64)
+        found = self.value[slot]
+        missing = np.flatnonzero(self.key[slot] != key)
+        new, first, place = np.unique(key[missing], return_index=True, return_inverse=True)
+        values = log_probability(new, model)
+        found[missing] = values[place]
+        at = slot[missing[first]]
+        self.key[at], self.value[at] = new, values
+        return found
+
+
 def count_corpus(batches):
     """(kind, key, n) of a task's words (kind 0) and byte strings (kind 1), summed per block."""
     for rows, data, offsets in text_blocks(batches, max_bytes=8 << 20):
@@ -173,11 +193,11 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def score(batches):
         model, known, known_counts = shared.value
+        memory = Memory()
         for rows, data, offsets in text_blocks(batches):
             n = rows.num_rows
             key, row = context_strings(data, offsets)
-            distinct_keys, place = np.unique(key, return_inverse=True)
-            scores = np.bincount(row, log_probability(distinct_keys, model)[place], n)
+            scores = np.bincount(row, memory.look_up(key, model), n)
             word, row = word_keys(data, offsets)
             at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
             common = known[at] == word if len(known) else np.zeros(len(word), bool)
