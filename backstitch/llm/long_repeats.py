@@ -36,8 +36,8 @@ from backstitch.tables import read_table
 
 LENGTH = 200
 ANCHOR = 64
-# Different stretches of one anchor that a task sorts together.
-SHARE_ROWS = 256
+# Different stretches of one anchor that a task sorts together: about 3 MB of text.
+SHARE_ROWS = 8192
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
