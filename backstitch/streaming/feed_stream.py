@@ -4,9 +4,8 @@ Rows arrive in ascending ``source_ordinal``, in micro-batches of any size.
 Aggregations keep their state in Spark's state store (checkpointed with the
 query) and emit the keys a batch touched, in update mode; a ``foreachBatch``
 sink writes those updates per batch, so the latest update of each key is
-the running answer. The migration passes each buyer's first row on once
-(a stateful step over the state store), and new ids continue after the last
-id an earlier batch used.
+the running answer. The migration handles the buyers whose first row lies in
+the batch, and new ids continue after the last id an earlier batch used.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from backstitch.functions.ids import DIGITS_PATTERN
 from backstitch.plans.migration import COUNTRY_ID, choose_rows, new_address_rows, next_start_id
 from backstitch.sources.export import latest_export
-from backstitch.streaming.sinks import latest_per_key, read_batches, write_batch
+from backstitch.streaming.sinks import BATCH, latest_per_key, read_batches, write_batch
 
 FEED_SCHEMA = (
     "source_ordinal long, buyer_id string, street string, city string, postcode string, "
@@ -79,15 +77,16 @@ def first_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def start_unmatched_buyers(stream: DataFrame, export: DataFrame, out: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Buyer ids equal to no exported id (a stream-static anti join), with rows and first ordinal."""
+    """Buyer ids equal to no exported id, with rows and first ordinal.
+
+    Rows are counted before the join, so a hot buyer meets the export as one row.
+    """
     ids = export.select(F.col("entity_id").alias("_exported")).distinct()
-    unmatched = stream.where(F.col("buyer_id").isNotNull()).join(
-        ids, F.col("buyer_id") == F.col("_exported"), "left_anti"
-    )
-    counts = unmatched.groupBy("buyer_id").agg(
+    counts = stream.where(F.col("buyer_id").isNotNull()).groupBy("buyer_id").agg(
         F.count(F.lit(1)).alias("feed_rows"), F.min("source_ordinal").alias("first_ordinal")
     )
-    return _start(counts, _upserts(out), checkpoint, "update", available_now)
+    unmatched = counts.join(ids, F.col("buyer_id") == F.col("_exported"), "left_anti")
+    return _start(unmatched, _upserts(out), checkpoint, "update", available_now)
 
 
 def unmatched_buyers(spark: SparkSession, out: str) -> DataFrame:
@@ -119,41 +118,20 @@ def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
     return rows.drop("batch")
 
 
-FIRST_ROW_SCHEMA = (
-    "buyer_id string, source_ordinal long, street string, city string, postcode string, buyer_phone string"
-)
-
+def buyers_by_batch(stream: DataFrame) -> DataFrame:
+    """For each buyer of a micro-batch: its first row ever, and its lowest and highest ordinal in the batch.
 
-def first_rows_once(stream: DataFrame) -> DataFrame:
-    """Each buyer's first row, emitted once, the state store remembering which buyers were seen.
-
-    Rows must arrive in ascending ``source_ordinal`` (a later batch cannot
-    hold an earlier row), which is how the feed is delivered. While a
-    buyer's rows of a batch are read only the running minimum is kept, so
-    memory does not grow with a hot buyer's row count.
+    The aggregates are combined before the shuffle, so a buyer costs one row a
+    task however many it has. All rows of a micro-batch carry one time, later
+    than that of the batches before, so the latest time marks the batch's rows.
     """
-    cols = ["buyer_id", "source_ordinal", "street", "city", "postcode", "buyer_phone"]
-
-    def first_row_once(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            row = batch.loc[[batch["source_ordinal"].idxmin()]]
-            if best is None or int(row["source_ordinal"].iloc[0]) < int(best["source_ordinal"].iloc[0]):
-                best = row
-        if best is not None:
-            state.update((True,))
-            yield best[cols]
-
-    rows = stream.where(F.col("buyer_id").isNotNull()).select(*cols)
-    return rows.groupBy("buyer_id").applyInPandasWithState(
-        first_row_once, FIRST_ROW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    cols = ["street", "city", "postcode", "buyer_phone"]
+    arrived = stream.where(F.col("buyer_id").isNotNull()).withColumn("arrived", F.current_timestamp())
+    return arrived.groupBy("buyer_id").agg(
+        F.min(F.struct("source_ordinal", *cols)).alias("_first"),
+        F.max(F.struct("arrived", (-F.col("source_ordinal")).alias("back"))).alias("_latest"),
+        F.max("source_ordinal").alias("batch_last"),
+    ).select("buyer_id", "_first.*", (-F.col("_latest.back")).alias("batch_first"), "batch_last")
 
 
 PROGRESS_SCHEMA = "first_id long, next_id long, last_ordinal long"
@@ -166,14 +144,14 @@ ADDRESS_SCHEMA = (
 class StreamingMigration:
     """The address migration run per micro-batch, appending addresses, ledger and default updates.
 
-    A stateful step (``first_rows_once``) passes on each buyer's first row
-    exactly once, so a buyer rejected on its first row is never migrated
-    from a later one, and each batch only handles its own new buyers. ``out``
-    holds the run's tables: ``chosen``, ``addresses``, ``ledger``,
-    ``rejected``, ``defaults`` (customer id and its new default address) and
-    ``progress`` (the run's first id, the next free id and the last first-row
-    ordinal, so ids continue densely after a restart). A batch with a new buyer's
-    row from before those is refused. A replayed batch rewrites only its own
+    Rows arrive in file order, so a buyer is new when its first row ever comes
+    after every row of earlier batches; a buyer rejected on its first row is
+    never migrated from a later one, and each batch only handles its own new
+    buyers. A batch with a row from before those is refused. ``out`` holds the
+    run's tables: ``chosen``, ``addresses``, ``ledger``, ``rejected``,
+    ``defaults`` (customer id and its new default address) and ``progress``
+    (the run's first id, the next free id and the last ordinal handled, so ids
+    continue densely after a restart). A replayed batch rewrites only its own
     partitions.
     """
 
@@ -187,23 +165,33 @@ class StreamingMigration:
         return f"{self.out}/{name}"
 
     def progress(self, spark: SparkSession, batch_id: int | None = None) -> tuple[int, int, int | None]:
-        """The run's first address id, the next free one, and the highest first-row ordinal so far.
+        """The run's first address id, the next free one, and the highest ordinal so far.
 
         All come from the run's own table once a batch is done, so a restarted
-        job goes on as the first one began, whatever the live table holds by then.
+        job goes on as the first one began, whatever the live table holds by
+        then. The batch before ``batch_id`` has them all; without it, or to
+        ask for the whole run, every batch is read.
         """
-        done = read_batches(spark, self.path("progress"), PROGRESS_SCHEMA, before=batch_id)
+        done = None
+        if batch_id:
+            done = read_batches(spark, f"{self.path('progress')}/{BATCH}={batch_id - 1}", PROGRESS_SCHEMA)
+        if done is None:
+            done = read_batches(spark, self.path("progress"), PROGRESS_SCHEMA, before=batch_id)
         top = None if done is None else done.agg(F.min("first_id"), F.max("next_id"), F.max("last_ordinal")).first()
         return (self.base_start, self.base_start, None) if top is None or top[0] is None else tuple(top)
 
-    def handle(self, firsts: DataFrame, batch_id: int) -> None:
-        spark = firsts.sparkSession
+    def handle(self, buyers: DataFrame, batch_id: int) -> None:
+        """Migrate the new ones among the ``buyers_by_batch`` of one micro-batch."""
+        spark = buyers.sparkSession
         first_id, start, last_ordinal = self.progress(spark, batch_id)
-        chosen = choose_rows(firsts.withColumn("order_ref", F.lit(None).cast("string")), self.export)
-        chosen = chosen.checkpoint(eager=True)
-        seen = chosen.agg(F.min("source_ordinal"), F.max("source_ordinal")).first()
+        buyers = buyers.checkpoint(eager=True)
+        seen = buyers.agg(F.min("batch_first"), F.max("batch_last")).first()
         if last_ordinal is not None and seen[0] is not None and seen[0] <= last_ordinal:
             raise ValueError(f"feed row {seen[0]} arrived after row {last_ordinal}; rows must arrive in file order")
+        new = buyers if last_ordinal is None else buyers.where(F.col("source_ordinal") > last_ordinal)
+        new = new.drop("batch_first", "batch_last")
+        chosen = choose_rows(new.withColumn("order_ref", F.lit(None).cast("string")), self.export)
+        chosen = chosen.checkpoint(eager=True)
         new_rows = new_address_rows(chosen, start, self.country_id,
                                     materialize=lambda df: df.checkpoint(eager=True)).checkpoint(eager=True)
         write_batch(chosen.select("buyer_id", "source_ordinal", "reason"), self.path("chosen"), batch_id)
@@ -218,7 +206,7 @@ class StreamingMigration:
         write_batch(spark.createDataFrame([state], PROGRESS_SCHEMA), self.path("progress"), batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return _start(first_rows_once(stream), self.handle, checkpoint, "append", available_now)
+        return _start(buyers_by_batch(stream), self.handle, checkpoint, "update", available_now)
 
     def addresses(self, spark: SparkSession) -> DataFrame:
         """Every address created so far; an empty table if there is none."""

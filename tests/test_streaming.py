@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from backstitch.plans import jobs
@@ -99,14 +100,20 @@ def test_migration_without_matches_is_empty_and_late_rows_are_refused(spark, dat
     feed = spark.read.parquet(f"{folder}/address_feed.parquet")
     export = spark.read.parquet(f"{folder}/customer_export.parquet")
     addresses = spark.read.parquet(f"{folder}/customer_address_entity.parquet")
-    base = f"{shared_dir(spark)}/stream_tests/{uuid.uuid4().hex}"
-    job = feed_stream.StreamingMigration(export.limit(0), addresses, f"{base}/none")
-    assert job.addresses(spark).count() == 0
-    firsts = feed.where("buyer_id is not null").dropDuplicates(["buyer_id"]).drop("order_ref", "order_date")
-    job.handle(firsts, 0)
-    assert job.addresses(spark).count() == 0 and job.ledger(spark).count() == 0
+    (base, early), (_, late) = land_in_waves(spark, feed, 2)
+    late.write.parquet(f"{base}/landing")
+    stream = feed_stream.read_feed_stream(spark, f"{base}/landing")
+    nobody = feed_stream.StreamingMigration(export.limit(0), addresses, f"{base}/none")
+    assert nobody.addresses(spark).count() == 0
+    nobody.start(stream, f"{base}/ck_none").awaitTermination()
+    assert nobody.addresses(spark).count() == 0 and nobody.ledger(spark).count() == 0
     job = feed_stream.StreamingMigration(export, addresses, f"{base}/late")
-    middle = firsts.where("buyer_id <> '1'").agg(F.percentile_approx("source_ordinal", 0.5)).first()[0]
-    job.handle(firsts.where(F.col("source_ordinal") > middle), 0)
-    with pytest.raises(ValueError, match="file order"):
-        job.handle(firsts.where(F.col("source_ordinal") <= middle), 1)
+    job.start(stream, f"{base}/ck_late").awaitTermination()
+    made = job.addresses(spark).count()
+    # One early row among a buyer's later ones is enough to refuse the batch.
+    top = late.agg(F.max("source_ordinal")).first()[0]
+    mixed = early.limit(1).union(early.limit(1).withColumn("source_ordinal", F.lit(top + 1)))
+    mixed.withColumn("buyer_id", F.lit("late buyer")).write.mode("append").parquet(f"{base}/landing")
+    with pytest.raises(StreamingQueryException, match="file order"):
+        job.start(stream, f"{base}/ck_late").awaitTermination()
+    assert job.addresses(spark).count() == made > 0
