@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backstitch.concurrency import run_together
 from backstitch.functions.text import default_pair_text, verdict
 from backstitch.operators.compare import multiset_difference
 from backstitch.operators.digest import ordered_checksum
+from backstitch.operators.ids import assign_dense_ids
 from backstitch.operators.membership import any_not_in, distinct_nonnull, filter_by_keys
 from backstitch.operators.skew import join_dimension, remembered_count
 
@@ -47,9 +49,21 @@ def default_checksum(customers: DataFrame) -> DataFrame:
 
 
 def checksums_match(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """One row, ``checksums_match``: 'True' if both ordered checksums are equal and non-null."""
-    sides = _two_sided(default_checksum(customers), default_checksum(snapshot), "checksum")
-    return sides.select(verdict(F.col("l") == F.col("r")).alias("checksums_match"))
+    """One row, ``checksums_match``: 'True' if both ordered checksums are equal and non-null.
+
+    The checksums are equal exactly if the n-th texts of both tables are, for
+    every n. So the texts are numbered in id order and compared number by
+    number, which any number of tasks can share.
+    """
+
+    def numbered(table: DataFrame, name: str) -> DataFrame:
+        texts = table.select("entity_id", default_pair_text().alias(name)).where(F.col(name).isNotNull())
+        return assign_dense_ids(texts, ["entity_id", name], 1, "n").select("n", name)
+
+    left, right = run_together(lambda: numbered(customers, "l"), lambda: numbered(snapshot, "r"))
+    same = F.count(F.lit(1)) == F.count(F.when(F.col("l") == F.col("r"), F.lit(1)))
+    return left.join(right, "n", "full_outer").agg(
+        verdict(same & (F.count(F.lit(1)) > 0)).alias("checksums_match"))
 
 
 def checksums_match_strict(customers: DataFrame, snapshot: DataFrame) -> DataFrame:

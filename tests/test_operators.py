@@ -16,6 +16,7 @@ from backstitch.functions.text import row_text
 from backstitch.operators import (
     any_not_in,
     assign_dense_ids,
+    checks,
     keep_first,
     keep_last,
     multiset_difference,
@@ -212,3 +213,16 @@ def test_filter_by_literal_keys(spark):
 
     df = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     assert [r["k"] for r in filter_by_keys(df, "k", [2, None]).collect()] == [2]
+
+
+def test_checksums_match_compares_texts_in_id_order(spark):
+    schema = "entity_id long, default_billing long, default_shipping long"
+
+    def match(left, right):
+        tables = (spark.createDataFrame(rows, schema) for rows in (left, right))
+        return checks.checksums_match(*tables).first()["checksums_match"]
+
+    assert match([(1, 1, 23), (2, 4, 5)], [(7, 12, 3), (8, None, 1), (9, 4, 5)]) == "True"
+    assert match([(1, 1, 23), (2, 4, 5)], [(1, 4, 5), (2, 1, 23)]) == "False"
+    assert match([(1, 1, 23)], [(1, 1, 23), (2, 4, 5)]) == "False"
+    assert match([(1, None, 1)], [(1, None, 1)]) == match([], []) == "False"
