@@ -32,12 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backstitch.llm.arrays import PrefixHash, byte_table, mix, text_blocks
+from backstitch.llm.storage import stored
 from backstitch.tables import read_table
 
 LENGTH = 200
 ANCHOR = 64
 # Different stretches of one anchor that a task sorts together: about 3 MB of text.
 SHARE_ROWS = 8192
+# A stretch's start, windows and distance to its anchor (both at most LENGTH - ANCHOR + 1) travel as one number.
+PLACE = ("shiftright(place, 16) as start", "shiftright(place, 8) & 255 as windows", "place & 255 as distance")
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,9 +77,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def find_stretches(batches):
     for rows, data, offsets in text_blocks(batches):
-        row, *columns = stretches(data, offsets)
+        row, start, windows, anchor, distance, span = stretches(data, offsets)
+        columns = (start << 16) | (windows << 8) | distance, anchor, span
         yield pa.RecordBatch.from_arrays([rows.column("row").take(pa.array(row)), *map(pa.array, columns)],
-                                         ["row", "start", "windows", "anchor", "distance", "span"])
+                                         ["row", "place", "anchor", "span"])
 
 
 class SuffixSort:
@@ -197,19 +201,19 @@ def sort_stretches(batches):
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row, start, end) of repeated strings in ``texts(row, text)``; spans may overlap."""
-    found = texts.mapInArrow(find_stretches, "row long, start long, windows long, anchor long, distance long, span long")
+    found = texts.mapInArrow(find_stretches, "row long, place long, anchor long, span long")
     common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    found = found.join(common, "anchor").checkpoint()
-    kinds = found.groupBy("anchor", "span", "windows").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "distance")).alias("first"))
-    copied = found.join(kinds.where("copies > 1").select("anchor", "span", "windows"), ["anchor", "span", "windows"], "left_semi")
-    copied = copied.select("row", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
+    found = stored(found.join(common, "anchor"))
+    kinds = found.groupBy("anchor", "span").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("first"))
+    copied = found.join(kinds.where("copies > 1").select("anchor", "span"), ["anchor", "span"], "left_semi")
+    copied = copied.selectExpr("row", *PLACE).select("row", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
 
     # One stretch of each kind is enough to settle where others repeat part of it.
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     open_ = kinds.join(several, "anchor").select(
-        "anchor", "windows", "copies", "first.row", "first.start", "first.distance", F.ceil(F.col("kinds") / SHARE_ROWS).alias("shares"))
-    open_ = open_.withColumn("share", F.pmod(F.xxhash64("row", "start"), "shares")).checkpoint()
+        "anchor", "first.*", F.ceil(F.col("kinds") / SHARE_ROWS).alias("shares")).selectExpr("row", "anchor", "shares", *PLACE)
+    open_ = open_.withColumn("share", F.pmod(F.xxhash64("row", "start"), "shares"))
     wanted = open_.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "distance", "share", "shares")).alias("stretches"))
 
     def cut(batches):
@@ -224,8 +228,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     parts = texts.join(wanted, "row").mapInArrow(
         cut, "row long, start long, windows long, anchor long, share long, shares long, distance long, bytes binary")
-    settled = (parts.repartition("anchor", "share").sortWithinPartitions("anchor", "share")
-               .mapInArrow(sort_stretches, "row long, start long, repeated array<long>, places array<long>, hashes array<long>").checkpoint())
+    settled = stored(parts.repartition("anchor", "share").sortWithinPartitions("anchor", "share").mapInArrow(
+        sort_stretches, "row long, start long, repeated array<long>, places array<long>, hashes array<long>"))
     here = settled.select("row", "start", F.explode("repeated").alias("place")).select("row", (F.col("start") + F.col("place")).alias("start"))
     spread = settled.select("row", "start", F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("hashes").alias("hash"))))
     twice = spread.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
