@@ -10,6 +10,11 @@ its size and not with its square. Buckets of at most ``SMALL`` members also give
 their other pairs. Edges count only if the full sets are similar enough, and
 linked documents form components.
 
+Copies of a text that is itself absent may resemble each other but not the one
+in the middle. So where a larger bucket still holds several components, each
+member outside the largest one is compared with all members, in blocks of about
+``BLOCK``. In the end any two similar documents that share a bucket are linked.
+
 Documents with equal sets are one node from the start, so thousands of copies
 cost no more than one. Texts without words (null, empty) have an empty set and
 are linked with nothing. Fewer than five words are one shingle.
@@ -32,6 +37,9 @@ SHINGLE = 5
 BINS = 128
 BAND_ROWS = 4
 SMALL = 8
+BLOCK = 256
+# Shingles looked at together when the sets of a block are compared.
+COLUMNS = 4096
 # Upper bits of a shingle's key number its text within a block; the rest is its hash.
 HASH_BITS = 52
 
@@ -113,10 +121,14 @@ def full_sets(batches):
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["doc_id", "shingles"])
 
 
-def candidate_edges(bands: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of ids to compare, from ``bands(id, band)``."""
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """``bands(id, band)`` of buckets with several members, and how many these have."""
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = bands.join(shared, "band").checkpoint()
+    return bands.join(shared, "band").checkpoint()
+
+
+def candidate_edges(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of ids to compare first, from ``shared_buckets``."""
     # The text that most others resemble shares the most and fullest buckets.
     weight = members.groupBy("id").agg(F.sum(F.log2("members")).alias("weight"))
     hubs = members.join(weight, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("hub"))
@@ -126,11 +138,8 @@ def candidate_edges(bands: DataFrame) -> DataFrame:
     return stars.where("a < b").union(pairs).distinct()
 
 
-def similar_edges(docs: DataFrame, edges: DataFrame, percent: int) -> DataFrame:
+def similar_edges(sets: DataFrame, edges: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets share at least ``percent`` of their union."""
-    edges = edges.checkpoint()
-    named = edges.select(F.col("a").alias("doc_id")).union(edges.select("b")).distinct()
-    sets = docs.join(named, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles array<long>").checkpoint()
     left, right = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (edges.join(left, "a").join(right, "b")
@@ -138,6 +147,63 @@ def similar_edges(docs: DataFrame, edges: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") * 100 >= F.col("either") * percent).select("a", "b"))
 
 
+def similar_pairs(sets: pa.ListArray, percent: int) -> np.ndarray:
+    """For every two of the sets, whether they share at least ``percent`` of their union."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, found = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # A shingle of one set only is in no intersection.
+    shared = found > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float64)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [first, first + COLUMNS])
+        part = np.zeros((len(sets), COLUMNS), np.float32)
+        part[row[start:end], column[start:end] - first] = 1
+        both += part @ part.T
+    return both * 100 >= (sizes[:, None] + sizes - both) * percent
+
+
+def link_block(rows: pa.Table, percent: int) -> pa.Table:
+    """Edges (a, b) that join those components of ``rows(component, shingles)`` that have similar members."""
+    rows = rows.combine_chunks()
+    similar = similar_pairs(rows.column("shingles").combine_chunks(), percent)
+    names, component = np.unique(rows.column("component").to_numpy(), return_inverse=True)
+    x, y = np.nonzero(similar & (component[:, None] > component))
+    x, y = component[x], component[y]
+    least = np.arange(len(names))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, x, before[y])
+        np.minimum.at(least, y, before[x])
+        if (least == before).all():
+            break
+    moved = np.flatnonzero(least != np.arange(len(names)))
+    return pa.table({"a": pa.array(names[moved], pa.int64()), "b": pa.array(names[least[moved]], pa.int64())})
+
+
+def missing_edges(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between components of ``linked(node, component)`` with similar members in a bucket of over ``SMALL``."""
+    placed = (members.where(F.col("members") > SMALL).join(linked.withColumnRenamed("node", "id"), "id", "left")
+              .select("band", "id", F.coalesce("component", "id").alias("component")))
+    open_ = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"),
+                                  F.sum("n").alias("n")).where("n > n_main"))
+    # Members outside the main component fill the first blocks; each of these meets every other block.
+    open_ = open_.select("band", "main", F.ceil((F.col("n") - F.col("n_main")) / BLOCK).alias("outside"),
+                         F.ceil(F.col("n_main") / BLOCK).alias("inside"))
+    hashed, is_main = F.xxhash64("id"), F.col("component") == F.col("main")
+    block = F.when(is_main, F.col("outside") + F.pmod(hashed, "inside")).otherwise(F.pmod(hashed, "outside"))
+    last = F.col("outside") + F.when(is_main, 0).otherwise(F.col("inside")) - 1
+    others = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda k: k != F.col("block"))
+    meetings = (placed.join(open_, "band").withColumn("block", block).withColumn("other", F.explode(others))
+                .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component"))
+    return (meetings.join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy("band", "i", "j")
+            .applyInArrow(lambda rows: link_block(rows, percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; a component is named by its smallest id.
 
@@ -147,8 +213,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     schema = "doc_id long, n_shingles long, set_key long"
     sets = (docs.mapInArrow(partial(sketch, banded=True), schema + ", bands array<long>").where("n_shingles > 0")
             .groupBy("set_key", "n_shingles").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("id")))
-    edges = candidate_edges(sets.select("id", F.explode("bands").alias("band")))
-    linked = connected_components(similar_edges(docs, edges, percent))
+    members = shared_buckets(sets.select("id", F.explode("bands").alias("band")))
+    named = members.select(F.col("id").alias("doc_id")).distinct()
+    full = docs.join(named, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, shingles array<long>").checkpoint()
+    linked = connected_components(similar_edges(full, candidate_edges(members), percent))
+    linked = connected_components(linked.toDF("a", "b").union(missing_edges(members, linked, full, percent)))
     rows = docs.mapInArrow(partial(sketch, banded=False), schema).checkpoint()
     classes = rows.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"))
     classes = classes.join(linked, "node", "left").select(

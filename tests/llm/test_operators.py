@@ -92,6 +92,30 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [16, 256])
+def test_near_copies_of_an_absent_text_are_linked(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    pick = random.Random(7)
+    original = [f"w{i}" for i in range(200)]
+    # Made-up copies, each with three words of its own; the text they come from is not among them.
+    copies = []
+    for i in range(300):
+        words = list(original)
+        for at in pick.sample(range(200), 3):
+            words[at] = f"own{i}x{at}"
+        copies.append(words)
+    sets = [{tuple(c[i:i + 5]) for i in range(196)} for c in copies]
+    component = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(x & sets[b]) >= 80 * len(x | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = [new if c == old else c for c in component]
+    rows = [(i, " ".join(c)) for i, c in enumerate(copies)]
+    got = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    assert [got[i]["component_id"] for i in range(len(sets))] == component
+
+
 def test_scores_prefer_texts_like_the_corpus(spark, docs, nothing):
     strange = next(i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 10 == 0)
     texts = {i: prose(i, 80) for i in range(200)} | {strange: "zq wv kx " * 30}
