@@ -154,6 +154,8 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, block_chars:
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"),
                              F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    if not total:  # the words of the documents are counted all the same
+        yield []
     blocks = -(-total // block_chars)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block) if blocks > 1 else items

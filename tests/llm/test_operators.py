@@ -221,3 +221,12 @@ def test_decontamination_finds_verbatim_windows(spark, docs, nothing, block_char
     assert clean.columns == docs.columns and not {3, 4, 5} & {r["doc_id"] for r in clean.collect()}
     assert clean.where(F.col("doc_id") == 8).first()["n_words"] == "other"
     assert decontaminate.decontaminate(nothing, benchmark).count() == 0
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (2, "")]])
+def test_words_are_counted_without_benchmark_text(spark, docs, items):
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = by_id(decontaminate.find_matches(docs, benchmark))
+    usual = by_id(decontaminate.find_matches(docs, spark.createDataFrame([(1, "one")], "item_id long, text string")))
+    assert got[4]["n_words"] == 400 and all(r["n_words"] == usual[i]["n_words"] for i, r in got.items())
+    assert all(r["matches"] == r["items"] == [] for r in got.values())
