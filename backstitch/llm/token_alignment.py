@@ -37,8 +37,9 @@ from backstitch.llm.storage import stored
 from backstitch.operators.skew import join_dimension
 from backstitch.tables import read_table
 
-# Different words that a worker remembers before it starts anew.
+# Different words that a worker remembers before it starts anew, and that it aligns at a time.
 KNOWN_WORDS = 1 << 19
+NEW_WORDS = 1 << 12
 
 # First bytes of characters that are never white space, which ends and begins a few two- and three-byte characters too.
 SOLID = np.ones(256, bool)
@@ -173,11 +174,11 @@ class Aligner:
             self.forget()
         keys = keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            raw = data.tobytes()
-            for i in new:
+        raw = data.tobytes() if new else b""
+        for some in (new[i:i + NEW_WORDS] for i in range(0, len(new), NEW_WORDS)):
+            for i in some:
                 self.known[keys[i]] = len(self.known)
-            self.learn([raw[start[first[i]]:end[first[i]]] for i in new])
+            self.learn([raw[start[first[i]]:end[first[i]]] for i in some])
         numbers = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
         return numbers[word], np.searchsorted(offsets, start, "right") - 1
 
