@@ -16,11 +16,8 @@ from backstitch.operators.membership import distinct_nonnull, exclude_keys, filt
 from backstitch.operators.skew import join_dimension
 
 
-def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
-    """``table`` plus ``rows``; columns ``rows`` lacks take ``defaults`` or null.
-
-    The result keeps ``table``'s column order and types.
-    """
+def rows_like(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """``rows`` with ``table``'s columns, order and types; columns they lack take ``defaults`` or null."""
     defaults = dict(defaults or {})
     filled = []
     for field in table.schema.fields:
@@ -30,7 +27,15 @@ def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column
             filled.append(defaults[field.name].cast(field.dataType).alias(field.name))
         else:
             filled.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return table.unionByName(rows.select(*filled))
+    return rows.select(*filled)
+
+
+def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """``table`` plus ``rows``; columns ``rows`` lacks take ``defaults`` or null.
+
+    The result keeps ``table``'s column order and types.
+    """
+    return table.unionByName(rows_like(table, rows, defaults))
 
 
 def repoint_defaults(

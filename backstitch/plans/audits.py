@@ -176,3 +176,15 @@ def default_pair_changes(customers: DataFrame, snapshot: DataFrame) -> DataFrame
         & F.col("shipping").eqNullSafe(F.col("backup_shipping"))
     )
     return j.where(~same).select("entity_id", "backup_billing", "backup_shipping", "billing", "shipping")
+
+
+def repeat_migrations(new_addresses: DataFrame, addresses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """New addresses of customers who already have one from an earlier batch: entity_id, parent_id, earlier_address_id.
+
+    Only addresses of the earlier batch's ``ledger`` that still exist count; of several, the highest id is named.
+    """
+    earlier = filter_by_keys(addresses.select("entity_id", "parent_id"), "entity_id", ledger, "address_entity_id")
+    newest = earlier.groupBy("parent_id").agg(F.max("entity_id").alias("earlier_address_id"))
+    return new_addresses.select("entity_id", "parent_id").join(newest, "parent_id").select(
+        "entity_id", "parent_id", "earlier_address_id"
+    )

@@ -22,7 +22,7 @@ from backstitch.operators import checks
 from backstitch.operators.changes import prune_superseded as superseded_rows
 from backstitch.operators.compare import change_set as change_set_of
 from backstitch.operators.digest import ordered_concat, table_digest as digest_of
-from backstitch.plans import audits, lookup, migration, prune, rollback, runbook
+from backstitch.plans import audits, backup, feed_dates, lookup, migration, prune, rollback, runbook
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv as export_csv
 from backstitch.sources.export import latest_export
@@ -232,6 +232,12 @@ def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
     return run.snapshot(ADDRESSES, t.addresses).select("entity_id", "parent_id", "street", "created_at")
 
 
+def incremental_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """The address rows that changed since the last full backup, stored on their own and checked by restoring from both."""
+    t = _tables(spark, folder)
+    return backup.back_up_changes(_run(spark), ADDRESSES, t.addresses_backup, t.addresses)
+
+
 def change_set(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts, updates and deletes from the customer backup to the live table, written for review."""
     t = _tables(spark, folder)
@@ -269,6 +275,11 @@ def clean_address_feed(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_nulls(feed, FEED_VALUE_COLUMNS)
 
 
+def feed_order_date_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows dated days before the rows around them, and whether their buyer's first row is one of them."""
+    return feed_dates.late_rows(_tables(spark, folder).feed)
+
+
 def first_feed_row_per_buyer(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer id's first feed row in file order, raw."""
     return migration.first_rows(_tables(spark, folder).feed)
@@ -277,11 +288,16 @@ def first_feed_row_per_buyer(spark: SparkSession, folder: str) -> DataFrame:
 # The migration -------------------------------------------------------------------------
 
 
-def _migrate(spark: SparkSession, folder: str, **kwargs) -> migration.Migration:
-    """Run the migration; its tables are published, addresses first, if all its checks pass."""
+def _migrate(spark: SparkSession, folder: str, publish_to: str | None = PUBLISHED_DB) -> migration.Migration:
+    """Run the migration; its tables are published, addresses first, if all its checks pass. Reports don't publish."""
+    t = _tables(spark, folder)
+    return migration.migrate_addresses(_run(spark), t.feed, t.export, t.customers, t.addresses, publish_to=publish_to)
+
+
+def _planned(spark: SparkSession, folder: str) -> DataFrame:
+    """The next migration's new addresses, without migrating."""
     t = _tables(spark, folder)
-    return migration.migrate_addresses(_run(spark), t.feed, t.export, t.customers, t.addresses,
-                                       publish_to=PUBLISHED_DB, **kwargs)
+    return migration.plan_new_addresses(_run(spark), t.feed, t.export, t.addresses)
 
 
 def migrate_new_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,8 +316,10 @@ def migrate_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Chosen feed rows quarantined for a missing name or phone."""
-    return _migrate(spark, folder).rejected.select("source_ordinal", "buyer_id", "reason")
+    """Chosen feed rows that lack a name or phone, written to a quarantine table."""
+    t = _tables(spark, folder)
+    rejected = migration.choose_rows(t.feed, t.export).where(F.col("reason") != "")
+    return _run(spark).save("rejected_rows", rejected.select("source_ordinal", "buyer_id", "reason"))
 
 
 def migrate_unmatched_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,16 +330,20 @@ def migrate_unmatched_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def phone_source(spark: SparkSession, folder: str) -> DataFrame:
     """Per new address, whether its phone came from the export or the feed."""
-    return _migrate(spark, folder).new_addresses.select("entity_id", F.col("phone_source").alias("source"))
+    return _planned(spark, folder).select("entity_id", F.col("phone_source").alias("source"))
+
+
+def repeat_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """New addresses of customers who already got one from the earlier batch."""
+    t = _tables(spark, folder)
+    return audits.repeat_migrations(_planned(spark, folder), t.addresses, t.ledger)
 
 
 def customer_scope(spark: SparkSession, folder: str) -> DataFrame:
     """The customers a run covers, written as a one-column table under the run name."""
     t = _tables(spark, folder)
     run = _run(spark)
-    chosen = migration.choose_rows(t.feed, t.export)
-    rejected = chosen.where(F.col("reason") != "").select("buyer_id")
-    return run.save(SCOPE, migration.scope_of(t.export, rejected))
+    return run.save(SCOPE, migration.scope_of(t.export, migration.choose_rows(t.feed, t.export)))
 
 
 def fetch_customer_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +359,7 @@ def id_format_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def migration_checks(spark: SparkSession, folder: str) -> DataFrame:
     """After a migration: were addresses added, and how many scoped customers miss a ledger default."""
-    return migration.migration_verdicts(_migrate(spark, folder))
+    return migration.migration_verdicts(_migrate(spark, folder, publish_to=None))
 
 
 def gated_migration_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,7 +370,7 @@ def gated_migration_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def prune_superseded(spark: SparkSession, folder: str) -> DataFrame:
     """The optional step: each migrated customer's other addresses, recorded for rollback."""
-    m = _migrate(spark, folder)
+    m = _migrate(spark, folder, publish_to=None)
     rows = superseded_rows(m.addresses_snapshot, m.new_addresses)
     return m.run.save("superseded_addresses", rows).select("entity_id", "parent_id")
 
@@ -415,6 +437,12 @@ def scope_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rollback.scope_changes(t.customers, t.customers_backup, t.scope)
 
 
+def rollback_lost_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoped customers whose defaults were edited after the saved batch, which its rollback would overwrite."""
+    t = _tables(spark, folder)
+    return rollback.lost_edits(t.customers, t.customers_backup, t.ledger, t.scope)
+
+
 # Prune ------------------------------------------------------------------------------
 
 

@@ -82,18 +82,22 @@ def unmatched_feed_rows(feed: DataFrame, export: DataFrame) -> DataFrame:
     return exclude_keys(feed, "buyer_id", export, "entity_id", skewed=True)
 
 
-def scope_of(export: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The customers a run covers: all-digit exported ids, minus customers whose chosen row was rejected.
+def scope_of(export: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The customers a run covers: all-digit exported ids as numbers, minus customers of whom every chosen row was rejected.
 
-    Ids are compared as numbers here: a row rejected for '7' also excludes a
-    customer exported as '07'.
+    '7' and '07' name the same customer, who stays in when one of them has an
+    accepted row, since that customer gets a new address.
 
     Exported customers without any feed row stay in, so later checks,
     prunes and rollbacks see them; quarantined customers leave, so a prune
     cannot take their addresses.
     """
     ids = export.where(is_digits(F.col("entity_id"))).select(digits_value(F.col("entity_id")).alias("entity_id"))
-    left = rejected.select(digits_value(F.col("buyer_id")).alias("entity_id")).where(F.col("entity_id").isNotNull())
+    left = (
+        chosen.select(digits_value(F.col("buyer_id")).alias("entity_id"), (F.col("reason") == "").alias("_accepted"))
+        .where(F.col("entity_id").isNotNull())
+        .groupBy("entity_id").agg(F.max("_accepted").alias("_accepted")).where(~F.col("_accepted"))
+    )
     return ids.distinct().join(left, "entity_id", "left_anti")
 
 
@@ -149,6 +153,16 @@ def address_defaults(run_time: dt.datetime) -> dict:
     return {"created_at": stamp, "updated_at": stamp, "is_active": F.lit(1)}
 
 
+def plan_new_addresses(run: RunCatalog, feed: DataFrame, export: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The addresses a migration would create, saved under ``run`` with their final ids; no table changes."""
+    chosen, start = run_together(
+        lambda: run.save("chosen_rows", choose_rows(feed, export)), lambda: next_start_id(addresses)
+    )
+    return run.save(
+        "new_addresses", new_address_rows(chosen, start, materialize=lambda df: df.checkpoint(eager=True))
+    )
+
+
 @dataclass
 class Migration:
     """Everything a migration run wrote, and its verdicts."""
@@ -210,7 +224,7 @@ def migrate_addresses(
             "rejected_rows", chosen.where(F.col("reason") != "").select("source_ordinal", "buyer_id", "reason")
         ),
         lambda: run.save(LEDGER, ledger_of(new_addresses, start)),
-        lambda: run.save(SCOPE, scope_of(export, chosen.where(F.col("reason") != ""))),
+        lambda: run.save(SCOPE, scope_of(export, chosen)),
         lambda: run.save(ADDRESSES, append_rows(addresses_snapshot, new_addresses, address_defaults(run_time))),
         lambda: run.save(CUSTOMERS, repoint_defaults(customers_snapshot, new_addresses)),
     )

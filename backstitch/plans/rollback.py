@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backstitch.concurrency import run_together
 from backstitch.operators.changes import delete_by_keys, restore_columns
 from backstitch.operators.checks import checksums_match, counts_match
-from backstitch.sources.catalog import RunCatalog
-from backstitch.tables import ADDRESSES, CUSTOMERS
+from backstitch.operators.membership import exclude_keys, filter_by_keys
+from backstitch.sources.catalog import RunCatalog, drop_run_tables, new_run_name
+from backstitch.tables import ADDRESSES, CUSTOMERS, LEDGER, SCOPE
 
 DEFAULT_COLUMNS = ("default_billing", "default_shipping")
+# What a rollback publishes, in this order.
+ROLLED_BACK = [(CUSTOMERS, f"rolled_back_{CUSTOMERS}"), (ADDRESSES, f"rolled_back_{ADDRESSES}")]
 
 
 def rollback_customers(customers: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
@@ -58,13 +61,74 @@ def rollback_migration(
         lambda: run.save(f"rolled_back_{ADDRESSES}", rollback_addresses(addresses, ledger)),
     )
     if publish_to is not None:
-        run.publish(
-            publish_to,
-            [(CUSTOMERS, f"rolled_back_{CUSTOMERS}"), (ADDRESSES, f"rolled_back_{ADDRESSES}")],
-        )
+        run.publish(publish_to, ROLLED_BACK)
     return Rollback(customers=restored_customers, addresses=restored_addresses)
 
 
+@dataclass
+class SavedRunUndo:
+    """What undoing a saved run changed, and the checks against its backups."""
+
+    run: RunCatalog
+    changes: DataFrame
+    checks: DataFrame
+
+
+def undo_saved_run(spark: SparkSession, name: str, live_db: str) -> SavedRunUndo:
+    """Undo the batch saved as run ``name`` on the tables published in ``live_db``, in any later session.
+
+    The run's backups, ledger and scope are opened by name; an unknown name is an
+    error before anything is written. Both tables are written under a run of
+    their own and published, customers first. ``changes`` has a row per customer
+    whose defaults changed ('update', with both defaults afterwards) and per
+    address removed ('delete'), so undoing the run again gives no rows.
+    """
+    saved = RunCatalog.reopen(spark, name)
+    snapshot, ledger, scope = (saved.table(t) for t in (f"backup_{CUSTOMERS}", LEDGER, SCOPE))
+    customers, addresses = (spark.table(f"`{live_db}`.`{t}`") for t in (CUSTOMERS, ADDRESSES))
+    run = RunCatalog(spark, new_run_name("undo"))
+    back = rollback_migration(run, customers, addresses, snapshot, ledger, scope)
+    before = filter_by_keys(customers, "entity_id", scope, "entity_id").select(
+        "entity_id", F.struct(*DEFAULT_COLUMNS).alias("_before"))
+    updated = back.customers.join(before, "entity_id").where(
+        ~F.struct(*DEFAULT_COLUMNS).eqNullSafe(F.col("_before"))
+    ).select(F.lit(CUSTOMERS).alias("table_name"), "entity_id", F.lit("update").alias("op"), *DEFAULT_COLUMNS)
+    none = F.lit(None).cast("long")
+    deleted = filter_by_keys(addresses, "entity_id", ledger, "address_entity_id").select(
+        F.lit(ADDRESSES).alias("table_name"), "entity_id", F.lit("delete").alias("op"),
+        *[none.alias(c) for c in DEFAULT_COLUMNS])
+    changes = run.save("undone_changes", updated.unionByName(deleted))
+    run.publish(live_db, ROLLED_BACK)
+    checks = run.save("undo_checks", rollback_verdicts(
+        back.customers, back.addresses, snapshot, saved.table(f"backup_{ADDRESSES}")))
+    return SavedRunUndo(run=run, changes=changes, checks=checks)
+
+
+def sign_off(spark: SparkSession, name: str) -> list[str]:
+    """Drop the backups, ledger and scope of a saved run, once it needs no undoing; returns what was dropped."""
+    return drop_run_tables(RunCatalog.reopen(spark, name), [LEDGER, SCOPE, f"backup_{CUSTOMERS}", f"backup_{ADDRESSES}"])
+
+
+def lost_edits(customers: DataFrame, snapshot: DataFrame, ledger: DataFrame, scope: DataFrame) -> DataFrame:
+    """Scoped customers with a default that was edited after the batch: entity_id, changed.
+
+    A default is such an edit if it differs from the snapshot's and is none of
+    the ledger's addresses, which the batch itself set. ``changed`` lists the
+    edited columns. Only customers that differ from the snapshot are looked up
+    in the ledger.
+    """
+    now = filter_by_keys(customers.select("entity_id", *DEFAULT_COLUMNS), "entity_id", scope, "entity_id")
+    then = snapshot.select("entity_id", *[F.col(c).alias(f"_{c}") for c in DEFAULT_COLUMNS])
+    values = F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).alias("now"), F.col(f"_{c}").alias("then"))
+                       for i, c in enumerate(DEFAULT_COLUMNS)])
+    edits = now.join(then, "entity_id").select("entity_id", F.explode(values).alias("_v")).select("entity_id", "_v.*")
+    edits = exclude_keys(edits.where(~F.col("now").eqNullSafe(F.col("then"))), "now", ledger, "address_entity_id")
+    at = F.sort_array(F.collect_list("at"))
+    names = F.array(*[F.lit(c) for c in DEFAULT_COLUMNS])
+    return edits.groupBy("entity_id").agg(at.alias("_at")).select(
+        "entity_id", F.array_join(F.transform("_at", lambda i: names[i]), ",").alias("changed"))
+
+
 def scope_changes(customers: DataFrame, snapshot: DataFrame, scope: DataFrame) -> DataFrame:
     """Scoped customers in both tables whose other columns changed since the snapshot.
 

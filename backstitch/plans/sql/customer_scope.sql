@@ -32,7 +32,9 @@ new_addresses AS (
 scope AS (
   SELECT DISTINCT CAST(entity_id AS BIGINT) AS entity_id FROM customer_export
   WHERE regexp_full_match(entity_id, '[0-9]+')
-    AND entity_id NOT IN (SELECT buyer_id FROM chosen WHERE reason <> '')),
+    AND TRY_CAST(entity_id AS BIGINT) NOT IN (
+      SELECT TRY_CAST(buyer_id AS BIGINT) FROM chosen WHERE regexp_full_match(buyer_id, '[0-9]+')
+      GROUP BY 1 HAVING bool_and(reason <> ''))),
 ledger AS (
   SELECT entity_id - (SELECT s FROM start_id) + 1 AS id, entity_id AS address_entity_id FROM new_addresses),
 next_customers AS (
