@@ -22,7 +22,7 @@ from backstitch.operators import checks
 from backstitch.operators.changes import prune_superseded as superseded_rows
 from backstitch.operators.compare import change_set as change_set_of
 from backstitch.operators.digest import ordered_concat, table_digest as digest_of
-from backstitch.plans import audits, backup, feed_dates, lookup, migration, prune, rollback, runbook
+from backstitch.plans import audits, backup, defaults, feed_dates, lookup, migration, prune, rollback, runbook
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv as export_csv
 from backstitch.sources.export import latest_export
@@ -437,6 +437,19 @@ def scope_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rollback.scope_changes(t.customers, t.customers_backup, t.scope)
 
 
+def undo_older_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What undoing the saved batch changes after a newer migration has run on top of it."""
+    t = _tables(spark, folder)
+    newer = _migrate(spark, folder)
+    return rollback.undo_older_batch(_run(spark), newer, t.customers_backup, t.ledger, t.scope, publish_to=PUBLISHED_DB)
+
+
+def repair_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose default address was missing or someone else's, with their old and repaired defaults."""
+    t = _tables(spark, folder)
+    return defaults.repair_defaults(_run(spark), t.customers, t.addresses, publish_to=PUBLISHED_DB)
+
+
 def rollback_lost_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Scoped customers whose defaults were edited after the saved batch, which its rollback would overwrite."""
     t = _tables(spark, folder)

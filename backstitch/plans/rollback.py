@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from backstitch.concurrency import run_together
 from backstitch.operators.changes import delete_by_keys, restore_columns
 from backstitch.operators.checks import checksums_match, counts_match
-from backstitch.operators.membership import exclude_keys, filter_by_keys
+from backstitch.operators.membership import distinct_nonnull, exclude_keys, filter_by_keys
+from backstitch.operators.skew import join_dimension
+from backstitch.plans.migration import Migration
 from backstitch.sources.catalog import RunCatalog, drop_run_tables, new_run_name
 from backstitch.tables import ADDRESSES, CUSTOMERS, LEDGER, SCOPE
 
@@ -93,17 +95,57 @@ def undo_saved_run(spark: SparkSession, name: str, live_db: str) -> SavedRunUndo
     updated = back.customers.join(before, "entity_id").where(
         ~F.struct(*DEFAULT_COLUMNS).eqNullSafe(F.col("_before"))
     ).select(F.lit(CUSTOMERS).alias("table_name"), "entity_id", F.lit("update").alias("op"), *DEFAULT_COLUMNS)
-    none = F.lit(None).cast("long")
-    deleted = filter_by_keys(addresses, "entity_id", ledger, "address_entity_id").select(
-        F.lit(ADDRESSES).alias("table_name"), "entity_id", F.lit("delete").alias("op"),
-        *[none.alias(c) for c in DEFAULT_COLUMNS])
-    changes = run.save("undone_changes", updated.unionByName(deleted))
+    changes = run.save("undone_changes", updated.unionByName(_deletions(addresses, ledger)))
     run.publish(live_db, ROLLED_BACK)
     checks = run.save("undo_checks", rollback_verdicts(
         back.customers, back.addresses, snapshot, saved.table(f"backup_{ADDRESSES}")))
     return SavedRunUndo(run=run, changes=changes, checks=checks)
 
 
+def undo_older_batch(
+    run: RunCatalog,
+    newer: Migration,
+    snapshot: DataFrame,
+    ledger: DataFrame,
+    scope: DataFrame,
+    publish_to: str | None = None,
+) -> DataFrame:
+    """Undo an earlier batch below a ``newer`` migration, whose customers and addresses stay as they are.
+
+    For other scoped customers in ``snapshot``, each default that is one of the
+    batch's addresses takes the snapshot's value; other defaults were edited
+    since and stay. The batch's addresses are deleted. Returns the changes, as
+    ``undo_saved_run`` does.
+    """
+    mine = newer.new_addresses
+    theirs = exclude_keys(ledger.select("address_entity_id"), "address_entity_id", mine, "entity_id")
+    saved = exclude_keys(filter_by_keys(snapshot, "entity_id", scope, "entity_id"), "entity_id", mine, "parent_id")
+    listed = distinct_nonnull(theirs, "address_entity_id", "_listed")
+    undone = newer.next_customers.select("entity_id", *DEFAULT_COLUMNS).join(
+        saved.select("entity_id", *[F.col(c).alias(f"_saved_{c}") for c in DEFAULT_COLUMNS]), "entity_id")
+    for column in DEFAULT_COLUMNS:
+        undone = join_dimension(undone, column, listed, "_listed", "left").withColumn(
+            f"_next_{column}", F.when(F.col("_listed").isNotNull(), F.col(f"_saved_{column}")).otherwise(F.col(column))
+        ).drop("_listed")
+    differs = [~F.col(f"_next_{c}").eqNullSafe(F.col(c)) for c in DEFAULT_COLUMNS]
+    undone = undone.where(differs[0] | differs[1]).select("entity_id", *[F.col(f"_next_{c}").alias(c) for c in DEFAULT_COLUMNS])
+    updated = undone.select(F.lit(CUSTOMERS).alias("table_name"), "entity_id", F.lit("update").alias("op"), *DEFAULT_COLUMNS)
+    changes = run.save("undone_changes", updated.unionByName(_deletions(newer.next_addresses, theirs)))
+    updated = changes.where(F.col("op") == "update")
+    run.save(f"rolled_back_{CUSTOMERS}", restore_columns(newer.next_customers, updated, "entity_id", DEFAULT_COLUMNS, updated))
+    run.save(f"rolled_back_{ADDRESSES}", rollback_addresses(newer.next_addresses, theirs))
+    if publish_to is not None:
+        run.publish(publish_to, ROLLED_BACK)
+    return changes
+
+
+def _deletions(addresses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger's addresses that exist, as rows of a list of changes."""
+    none = F.lit(None).cast("long")
+    return filter_by_keys(addresses, "entity_id", ledger, "address_entity_id").select(
+        F.lit(ADDRESSES).alias("table_name"), "entity_id", F.lit("delete").alias("op"), *[none.alias(c) for c in DEFAULT_COLUMNS])
+
+
 def sign_off(spark: SparkSession, name: str) -> list[str]:
     """Drop the backups, ledger and scope of a saved run, once it needs no undoing; returns what was dropped."""
     return drop_run_tables(RunCatalog.reopen(spark, name), [LEDGER, SCOPE, f"backup_{CUSTOMERS}", f"backup_{ADDRESSES}"])

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,13 +96,87 @@ class RunCatalog:
         return dropped
 
     def publish(self, target_db: str, tables: list[tuple[str, str]]) -> None:
-        """Point ``target_db.<name>`` at run tables, in the order given: (name, run table) pairs."""
+        """Point ``target_db.<name>`` at run tables, in the order given: (name, run table) pairs.
+
+        The switches are noted in the run before the first one, so that a later
+        session can repair a publish that stopped half-way (``repair_publish``).
+        """
+        for switch in self.begin_publish(target_db, tables):
+            switch.finish(self.spark)
+        self._note("settled", "true")
+
+    def begin_publish(self, target_db: str, tables: list[tuple[str, str]]) -> list[Switch]:
+        """Note the intended switches, with what each view shows now, and return them."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{_check_name(target_db)}`")
-        for name, table in tables:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{target_db}`.`{_check_name(name)}` AS "
-                f"SELECT * FROM {self.qualified(table)}"
-            )
+        switches = [
+            Switch(target_db, _check_name(name), f"{self.name}.{_check_name(table)}", _source_of(self.spark, target_db, name))
+            for name, table in tables
+        ]
+        self._note("switches", " ".join("/".join((s.database, s.view, s.after, s.before)) for s in switches), "settled", "false")
+        return switches
+
+    def repair_publish(self, way: str) -> bool:
+        """Complete ('finish') or take back ('undo') the run's last publish if it stopped half-way; returns whether it had.
+
+        A publish that is complete, or was repaired before, is left as it is.
+        """
+        if way not in ("finish", "undo"):
+            raise ValueError("way must be 'finish' or 'undo'")
+        notes = self._notes()
+        if notes.get("settled") != "false":
+            return False
+        switches = [Switch(*text.split("/")) for text in notes["switches"].split()]
+        stopped = any(_source_of(self.spark, s.database, s.view) != s.after for s in switches)
+        if stopped:
+            for switch in switches if way == "finish" else reversed(switches):
+                switch.finish(self.spark) if way == "finish" else switch.undo(self.spark)
+        self._note("settled", "true")
+        return stopped
+
+    def _note(self, *pairs: str) -> None:
+        """Keep texts of letters, digits and '_./ ' with the run's database, all at once."""
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in zip(pairs[::2], pairs[1::2]))
+        self.spark.sql(f"ALTER DATABASE `{self.name}` SET DBPROPERTIES ({listed})")
+
+    def _notes(self) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.name}`").collect()
+        text = next((r["info_value"] for r in rows if r["info_name"] == "Properties"), "")
+        return dict(re.findall(r"\((switches|settled),([^)]*)\)", text))
+
+
+@dataclass(frozen=True)
+class Switch:
+    """A published view and the tables it shows ``after`` and ``before`` a publish ('' where there was no view)."""
+
+    database: str
+    view: str
+    after: str
+    before: str
+
+    def finish(self, spark: SparkSession) -> None:
+        self._show(spark, self.after)
+
+    def undo(self, spark: SparkSession) -> None:
+        if self.before:
+            self._show(spark, self.before)
+        else:
+            spark.sql(f"DROP VIEW IF EXISTS `{self.database}`.`{self.view}`")
+
+    def _show(self, spark: SparkSession, table: str) -> None:
+        source = ".".join(f"`{part}`" for part in table.split("."))
+        spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{self.view}` AS SELECT * FROM {source}")
+
+
+def _source_of(spark: SparkSession, database: str, view: str) -> str:
+    """The run table that a published view shows, as ``run.table``; '' if there is no such view."""
+    if not spark.catalog.tableExists(f"`{database}`.`{view}`"):
+        return ""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{view}`").collect()
+    text = next((r["data_type"] for r in rows if r["col_name"] == "View Text"), "")
+    found = re.fullmatch(r"SELECT \* FROM `(\w+)`\.`(\w+)`", text)
+    if not found:
+        raise ValueError(f"{database}.{view} is not a published view")
+    return f"{found[1]}.{found[2]}"
 
 
 def write_table(df: DataFrame, target: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
