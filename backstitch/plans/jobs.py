@@ -484,7 +484,9 @@ def migrate_then_prune(spark: SparkSession, folder: str) -> DataFrame:
 def rollback_prune(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark)
     mp = runbook.migrate_then_prune(run, _tables(spark, folder))
-    return runbook.undo_prune(run, mp).restored.select("entity_id", "parent_id")
+    undone = runbook.undo_prune(run, mp)
+    run.save("next_address_id", spark.createDataFrame([(undone.next_id,)], "next_id long"))
+    return undone.restored.select("entity_id", "parent_id")
 
 
 def rollback_prune_next_id(spark: SparkSession, folder: str) -> DataFrame:

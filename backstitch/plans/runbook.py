@@ -165,16 +165,31 @@ def migrate_in_batches(run: RunCatalog, feed_rows: DataFrame, export: DataFrame,
 
     Each file chooses, per buyer, its own first row; a customer migrated by
     an earlier file is skipped, while one rejected earlier may still migrate
-    from a later file. So a customer migrates from the first file whose
-    chosen row for it is usable, and ids follow (file_name, source_ordinal)
-    from 1 + the address table's largest id, without gaps across files.
+    from a later file. So a customer migrates from the first file with a
+    usable chosen row for it, once per spelling of its id there, and ids follow
+    (file_name, source_ordinal) from 1 + the address table's largest id, without
+    gaps across files.
 
     Each batch's ledger is written as its own partition of the run's batch
-    ledger. Re-running under the same run name resumes: a finished ledger is
-    returned as it is.
+    ledger. Re-running under the same run name resumes: tables that are
+    complete are kept, and the missing ones are written.
     """
-    if run.exists("batch_ledger"):
-        return run.table("batch_addresses")
+    if not run.exists("batch_addresses"):
+        run.save("batch_addresses", batch_addresses(feed_rows, export, next_start_id(addresses), country_id))
+    batch = run.table("batch_addresses")
+    if not run.exists("batch_ledger"):
+        before = next_start_id(addresses) - 1
+        run.save(
+            "batch_ledger",
+            batch.select("file_name", (F.col("entity_id") - F.lit(before)).alias("id"),
+                         F.col("entity_id").alias("address_entity_id")),
+            partition_by=["file_name"],
+        )
+    return batch
+
+
+def batch_addresses(feed_rows: DataFrame, export: DataFrame, start: int, country_id: str) -> DataFrame:
+    """The new addresses of all files, numbered from ``start``."""
     ex = latest_export(export).select(F.col("entity_id").alias("buyer_id"), "firstname", "lastname", "phone_number")
     rows = feed_rows.select("file_name", "buyer_id", "source_ordinal", *FEED_VALUE_COLUMNS).where(
         F.col("buyer_id").isNotNull()
@@ -185,28 +200,20 @@ def migrate_in_batches(run: RunCatalog, feed_rows: DataFrame, export: DataFrame,
     usable = chosen.where(F.col("firstname").isNotNull() & F.col("lastname").isNotNull() & telephone.isNotNull())
     candidates = usable.select(
         customer_number(F.col("buyer_id")).alias("parent_id"),
-        F.struct("file_name", "source_ordinal").alias("_order"),
         "file_name", "source_ordinal", "street", "city", "postcode",
         "firstname", "lastname", telephone.alias("telephone"),
     )
-    winners = keep_first(candidates, "parent_id", "_order").drop("_order")
-    start = next_start_id(addresses)
+    first_file = candidates.groupBy("parent_id").agg(F.min("file_name").alias("file_name"))
+    winners = candidates.join(first_file, ["parent_id", "file_name"])
     numbered = assign_dense_ids(
         winners.withColumn("country_id", F.lit(country_id)),
         ["file_name", "source_ordinal"], start, "entity_id",
         materialize=lambda df: df.checkpoint(eager=True),
     )
-    batch = run.save("batch_addresses", numbered.select(
+    return numbered.select(
         "file_name", "entity_id", "parent_id", "source_ordinal", "street", "city", "postcode",
         "country_id", "firstname", "lastname", "telephone",
-    ))
-    run.save(
-        "batch_ledger",
-        batch.select("file_name", (F.col("entity_id") - F.lit(start) + 1).alias("id"),
-                     F.col("entity_id").alias("address_entity_id")),
-        partition_by=["file_name"],
     )
-    return batch
 
 
 def resume_targets(ledger: DataFrame, addresses: DataFrame, scope: DataFrame) -> DataFrame:
