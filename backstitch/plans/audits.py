@@ -188,3 +188,19 @@ def repeat_migrations(new_addresses: DataFrame, addresses: DataFrame, ledger: Da
     return new_addresses.select("entity_id", "parent_id").join(newest, "parent_id").select(
         "entity_id", "parent_id", "earlier_address_id"
     )
+
+
+def published_changes(published: dict[str, DataFrame], customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """How published tables differ from the given ones: table_name, rows and changed.
+
+    ``changed`` counts customers with another default, and addresses with a new id.
+    """
+    pair = F.struct("default_billing", "default_shipping")
+    now = published["customer_entity"].select("entity_id", pair.alias("_now"))
+    moved = now.join(customers.select("entity_id", pair.alias("_then")), "entity_id", "left").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_now").eqNullSafe(F.col("_then"))).alias("changed"))
+    known = addresses.select("entity_id", F.lit(True).alias("_known"))
+    added = published["customer_address_entity"].select("entity_id").join(known, "entity_id", "left").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_known").isNull()).alias("changed"))
+    return moved.select(F.lit("customer_entity").alias("table_name"), "*").unionByName(
+        added.select(F.lit("customer_address_entity").alias("table_name"), "*"))

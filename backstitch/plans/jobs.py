@@ -11,6 +11,7 @@ the two.
 
 from __future__ import annotations
 
+import datetime as dt
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from backstitch.operators import checks
 from backstitch.operators.changes import prune_superseded as superseded_rows
 from backstitch.operators.compare import change_set as change_set_of
 from backstitch.operators.digest import ordered_concat, table_digest as digest_of
-from backstitch.plans import audits, backup, defaults, feed_dates, lookup, migration, prune, rollback, runbook
+from backstitch.plans import audits, backup, defaults, feed_dates, late_publish, lookup, migration, prune, rollback, runbook
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv as export_csv
 from backstitch.sources.export import latest_export
@@ -437,6 +438,14 @@ def scope_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rollback.scope_changes(t.customers, t.customers_backup, t.scope)
 
 
+def publish_onto_changed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each address prepared on the backups when it was applied to the current tables."""
+    t = _tables(spark, folder)
+    prepared = migration.plan_new_addresses(_run(spark), t.feed, t.export, t.addresses_backup)
+    return late_publish.publish_prepared(_run(spark), prepared, t.customers_backup, t.customers, t.addresses,
+                                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), publish_to=PUBLISHED_DB)
+
+
 def undo_older_batch(spark: SparkSession, folder: str) -> DataFrame:
     """What undoing the saved batch changes after a newer migration has run on top of it."""
     t = _tables(spark, folder)
