@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -179,10 +180,15 @@ def sort_stretches(batches):
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[chosen]))
 
         place = at - offsets[stretch]
+        # Windows of a stretch come in order, so repeated ones side by side are one run.
+        found, next_to = repeated[at], stretch[1:] == stretch[:-1]
+        first, last = found.copy(), found.copy()
+        first[1:] &= ~(found[:-1] & next_to)
+        last[:-1] &= ~(found[1:] & next_to)
         yield pa.RecordBatch.from_arrays([
-            table.column("row").combine_chunks(), table.column("start").combine_chunks(), lists(place, repeated[at]),
+            table.column("row").combine_chunks(), table.column("start").combine_chunks(), lists(place, first), lists(place, last),
             lists(place, spread), lists(sorter.sums.range(at, at + LENGTH).view(np.int64), spread)],
-            ["row", "start", "repeated", "places", "hashes"])
+            ["row", "start", "first", "last", "places", "hashes"])
 
     size = 0
     for rows in batches:
@@ -229,12 +235,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     parts = texts.join(wanted, "row").mapInArrow(
         cut, "row long, start long, windows long, anchor long, share long, shares long, distance long, bytes binary")
     settled = stored(parts.repartition("anchor", "share").sortWithinPartitions("anchor", "share").mapInArrow(
-        sort_stretches, "row long, start long, repeated array<long>, places array<long>, hashes array<long>"))
-    here = settled.select("row", "start", F.explode("repeated").alias("place")).select("row", (F.col("start") + F.col("place")).alias("start"))
+        sort_stretches, "row long, start long, first array<long>, last array<long>, places array<long>, hashes array<long>"))
+    here = settled.select("row", F.col("start").alias("from"), F.inline(F.arrays_zip("first", "last"))).select(
+        "row", (F.col("from") + F.col("first")).alias("start"), (F.col("from") + F.col("last") + LENGTH).alias("end"))
     spread = settled.select("row", "start", F.inline(F.arrays_zip(F.col("places").alias("place"), F.col("hashes").alias("hash"))))
     twice = spread.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     there = spread.join(twice, "hash", "left_semi").select("row", (F.col("start") + F.col("place")).alias("start"))
-    return copied.union(here.union(there).select("row", "start", (F.col("start") + LENGTH).alias("end")))
+    return copied.union(here).union(there.select("row", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 PARTS = pa.schema([(c, pa.int64()) for c in ("row", "start", "windows", "anchor", "share", "shares", "distance")]
@@ -248,25 +255,29 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     texts = docs.select(docs[doc_id].cast("long").alias("row"), F.coalesce(docs[text], F.lit("")).alias("text"))
     spans = repeated_spans(texts).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def remove(batches):
-        for rows in batches:
-            sizes, removed, kept = [], [], []
-            for body, found in zip(rows.column("text").to_pylist(), rows.column("spans").to_pylist()):
-                body = body.encode()
-                merged: list[dict] = []
-                for s in sorted(found or (), key=lambda s: (s["start"], s["end"])):
-                    if merged and s["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(merged[-1]["end"], s["end"])
-                    else:
-                        merged.append(dict(s))
-                borders = [0, *(b for s in merged for b in (s["start"], s["end"])), len(body)]
-                sizes.append(len(body))
-                removed.append(merged)
-                kept.append(b"".join(body[a:b] for a, b in zip(borders[::2], borders[1::2])))
-            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(sizes, pa.int64()), pa.array(removed, span),
-                                              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+        for rows, data, offsets in text_blocks(batches):
+            found = rows.column("spans")
+            row = np.repeat(np.arange(len(found)), pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False))
+            found = found.flatten()
+            start, end = (found.field(i).to_numpy() + offsets[row] for i in (0, 1))
+            order = np.lexsort((start, row))
+            start, end, row = start[order], np.maximum.accumulate(end[order]), row[order]
+            # A span begins where no earlier one of its text reaches.
+            new = np.r_[True, (start[1:] > end[:-1]) | (row[1:] != row[:-1])][:len(row)]
+            start, end, row = start[new], end[np.r_[new[1:], True][:len(new)]], row[new]
+            depth = np.zeros(len(data) + 1, np.int8)
+            depth[start] += 1
+            depth[end] -= 1
+            left = np.cumsum(depth[:-1], dtype=np.int8) == 0
+            ends = np.r_[0, np.cumsum(left)][offsets]
+            kept = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int64)),
+                                                                        pa.py_buffer(data[left])])
+            spans = pa.StructArray.from_arrays([pa.array(start - offsets[row]), pa.array(end - offsets[row])], ["start", "end"])
+            removed = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(rows) + 1)).astype(np.int32), spans)
+            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(np.diff(offsets)), removed, kept.cast(pa.binary())],
+                                             ["doc_id", "n_bytes", "removed", "kept"])
 
     return texts.join(spans, "row", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
