@@ -2,9 +2,9 @@
 
 Pages of one host share a template. Each task aligns the DOM trees of its pages
 with those of the same host by simple tree matching, and notes which text each
-aligned node holds. Alike siblings (same tag and class) count as one node with
-several texts. Over all tasks, a text that a node holds on most pages of its
-host is template, inside articles too; text that varies is content. Pages with
+aligned node holds. Alike siblings (same tag and class) count as one node. Over
+all tasks, a node that holds the same text on most pages of its host is
+template, inside articles too; nodes whose text varies are content. Pages with
 the same text count once, and an article that would lose half of its text or more
 is one that its host repeats with changes, so it stays whole.
 
@@ -86,8 +86,16 @@ def noise_words(names: list[str]) -> set[str]:
     return NOISE_NAMES & set().union(*(p for p in parts if p <= NOISE_NAMES | PLACES))
 
 
-def text_hash(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "replace"))
+def text_hash(text: str, before: int = 0) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"), before)
+
+
+def node_texts(blocks: list[tuple[Element, str]]) -> dict[int, int]:
+    """For each node's path, a hash of all its text."""
+    found: dict[int, int] = {}
+    for element, text in blocks:
+        found[element.node.path] = text_hash(text, found.get(element.node.path, 0))
+    return found
 
 
 class Page(HTMLParser):
@@ -145,7 +153,7 @@ class Page(HTMLParser):
             element.noise = element
         if tag in BLOCK or element.noise is not above.noise:  # text inside other inline elements belongs to the block around
             label = re.sub(r"\d+", "", f"{tag} {classes}")
-            element.node = above.node.children.get(label) or Node(zlib.crc32(label.encode("utf-8", "replace"), above.node.path))
+            element.node = above.node.children.get(label) or Node(text_hash(label, above.node.path))
             above.node.children[label] = element.node
         self.stack.append(element)
 
@@ -227,7 +235,7 @@ def host_of(url):
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, constant): per host, the texts (node and hash) that a node holds on most pages that have it."""
+    """(host, constant): per host, the nodes (path and text) that are the same on most pages that have them."""
 
     def nodes(batches):
         trees: dict[str, Node] = {}
@@ -239,23 +247,23 @@ def templates(pages: DataFrame) -> DataFrame:
                     continue
                 whole = text_hash(" ".join(text for _, text in page.blocks))
                 fitting = align(trees.setdefault(host, Node(0)), page.root)
-                held = {(element.node.path, text_hash(text)) for element, text in page.blocks if element.node.path in fitting}
-                found += [(host, path, text, whole) for path, text in held | {(path, None) for path, _ in held}]
+                found += [(host, path, text, whole) for path, text in node_texts(page.blocks).items() if path in fitting]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()), *(
                 pa.array([f[k] for f in found], pa.int64()) for k in (1, 2, 3))], ["host", "path", "text", "page"])
 
     held = pages.select("host", "html").mapInArrow(nodes, "host string, path long, text long, page long").distinct()
-    counts = held.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES).checkpoint()
-    having = counts.where("text is null").select("host", "path", F.col("n").alias("pages"))
-    constant = counts.where("text is not null").join(having, ["host", "path"]).where(F.col("n") > F.col("pages") * SHARE)
+    counts = held.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.max_by("text", "n").alias("text"), F.max("n").alias("n"))
+    constant = most.where((F.col("n") >= MIN_PAGES) & (F.col("n") > F.col("pages") * SHARE))
     return constant.groupBy("host").agg(F.collect_list(F.struct("path", "text")).alias("constant"))
 
 
 def main_text(html: str | None, constant: set[tuple[int, int]]) -> str:
     """The blocks that are not template, joined; only those inside articles if there are any."""
     blocks = Page(html or "").blocks
+    template = {path for path, text in node_texts(blocks).items() if (path, text) in constant}
     inside = [block for block in blocks if block[0].article]
-    varying = " ".join(text for element, text in inside or blocks if (element.node.path, text_hash(text)) not in constant)
+    varying = " ".join(text for element, text in inside or blocks if element.node.path not in template)
     whole = " ".join(text for _, text in inside)
     return whole if 2 * len(varying) <= len(whole) else varying
 

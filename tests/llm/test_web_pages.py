@@ -27,7 +27,7 @@ def story(i: int) -> list[str]:
 LAYOUTS = {
     "plain blocks": "<div class=x1><b>Daily words</b></div><div class=x2>{}</div><div class=x3>All rights kept</div>",
     "table": "<table><tr><td class=l>Daily words<td class=m>{}<td class=r>All rights kept</table>",
-    "article": "<article><div class=k>Send this to a friend</div>{}<p>Read on at our shop</p></article><div>Daily words</div>",
+    "article": "<article><div class=k>Send this to a friend</div>{}<div class=s>Read on at our shop</div></article><div>Daily words</div>",
     "main": "<div>Daily words</div><main class=has-sidebar>{}<section>Written by our staff</section></main>",
 }
 
