@@ -23,11 +23,13 @@ from backstitch.operators import checks
 from backstitch.operators.changes import prune_superseded as superseded_rows
 from backstitch.operators.compare import change_set as change_set_of
 from backstitch.operators.digest import ordered_concat, table_digest as digest_of
-from backstitch.plans import audits, backup, defaults, feed_dates, late_publish, lookup, migration, prune, rollback, runbook
+from backstitch.plans import (
+    audits, backup, defaults, feed_dates, feed_update, late_publish, lookup, migration, prune, rollback, runbook,
+)
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv as export_csv
 from backstitch.sources.export import latest_export
-from backstitch.sources.feed_csv import bind_records, feed_records, header_check, malformed_records, read_feed_lines
+from backstitch.sources.feed_csv import bind_records, feed_records, header_check, malformed_records, read_bound_rows, read_feed_lines
 from backstitch.tables import (
     ADDRESSES,
     ADDRESS_COLUMNS,
@@ -189,16 +191,11 @@ def read_address_feed(spark: SparkSession, folder: str) -> DataFrame:
     records = run.save("feed_records", feed_records(t.feed_lines))
     _, rows = run_together(
         lambda: run.save("feed_header_check", header_check(t.feed_lines, records)),
-        lambda: run.save("feed_rows", read_feed_lines_from(records)),
+        lambda: run.save("feed_rows", read_bound_rows(records)),
     )
     return rows
 
 
-def read_feed_lines_from(records: DataFrame) -> DataFrame:
-    """Bound feed rows from already parsed records."""
-    return bind_records(records).select("file_name", "source_ordinal", *[c for _, c in FEED_HEADERS])
-
-
 def feed_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed file: are the five required column names in its header, and how many data records."""
     return header_check(_tables(spark, folder).feed_lines)
@@ -386,6 +383,12 @@ def migrate_in_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def update_from_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole update: raw feed files and live customers to published new default addresses."""
+    t = _tables(spark, folder)
+    return feed_update.update_from_feed_files(_run(spark), t.feed_lines, t.customers, t.addresses, PUBLISHED_DB)
+
+
 def resume_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose defaults the stopped batch never repointed, and the repaired customer table."""
     t = _tables(spark, folder)
