@@ -29,7 +29,7 @@ from backstitch.plans import (
 from backstitch.sources.catalog import RunCatalog
 from backstitch.sources.export import export_customer_csv as export_csv
 from backstitch.sources.export import latest_export
-from backstitch.sources.feed_csv import bind_records, feed_records, header_check, malformed_records, read_bound_rows, read_feed_lines
+from backstitch.sources.feed_csv import feed_records, header_check, malformed_records, read_bound_rows, read_feed_lines
 from backstitch.tables import (
     ADDRESSES,
     ADDRESS_COLUMNS,
