@@ -206,7 +206,7 @@ def slot_of(key: np.ndarray, slots: int) -> np.ndarray:
 
 def count_corpus(batches):
     """(kind, key, n, seen) of a task's words (kind 0) and byte strings (kind 1), summed per block; n leaves out held-out texts."""
-    for rows, data, offsets in text_blocks(batches, max_bytes=8 << 20):
+    for rows, data, offsets in text_blocks(batches, max_bytes=4 << 20):
         held_out = rows.column("held_out").to_numpy(zero_copy_only=False)
         for kind, keys in ((0, word_keys), (1, context_strings)):
             found, row = keys(data, offsets)
