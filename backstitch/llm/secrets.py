@@ -14,6 +14,8 @@ get equal results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,34 @@ ACCOUNT = r"""(?:[Uu]ser|[Ll]ogin|[Aa]ccount|[Cc]lient_?[Ii]d|[Kk]ey_?[Ii]d)["']
 PART = ENDPOINT + r"""[^\s"'<>]+|""" + ACCOUNT + r"""\x20*["']?[A-Za-z0-9@+/_.-]+|[A-Za-z0-9+/_=-]{32,}"""
 
 KINDS = ("assign", "access", "hex")
-SPANS = "array<struct<start:int,end:int,kind:string>>"
+SPAN = "struct<start:int,end:int,kind:string>"
+SPANS = f"array<{SPAN}>"
+# Matches that are gathered before they are joined to those of the rest of a text.
+BLOCK = 256
+
+
+def running(n: Column, step: Callable[[Column, Column], tuple[Column, Column]], item: str) -> Column:
+    """Array of ``n`` items, one or more: ``step(at, i)`` gives the next ``at``, which begins at 0, and item ``i``.
+
+    Items are gathered ``BLOCK`` at a time and joined once, as adding to one long
+    array copies it for every item.
+    """
+    begin = F.lit(0).alias("at")
+
+    def gather(at: Column, first: Column) -> Column:
+        def add(done: Column, i: Column) -> Column:
+            after, made = step(done.at, i)
+            return F.struct(after.alias("at"), F.concat(done.out, F.array(made)).alias("out")).cast(f"struct<at:int,out:array<{item}>>")
+
+        start = F.struct(at.alias("at"), F.array().alias("out")).cast(f"struct<at:int,out:array<{item}>>")
+        return F.aggregate(F.sequence(first, F.least(first + BLOCK, n) - 1), start, add)
+
+    def join(done: Column, first: Column) -> Column:
+        return let(gather(done.at, first), lambda block: F.struct(
+            block.at.alias("at"), F.concat(done.out, F.array(block.out)).alias("out")).cast(f"struct<at:int,out:array<array<{item}>>>"))
+
+    none = F.struct(begin, F.array().alias("out")).cast(f"struct<at:int,out:array<array<{item}>>>")
+    return F.aggregate(F.sequence(F.lit(0), n - 1, F.lit(BLOCK)), none, join, lambda done: F.flatten(done.out))
 
 
 def spans(text: Column, pattern: str, kind: Column | None = None, least_group: tuple[int, int] | None = None) -> Column:
@@ -44,16 +73,13 @@ def spans(text: Column, pattern: str, kind: Column | None = None, least_group: t
 
     def located(found: Column) -> Column:
         def walk(gaps: Column) -> Column:
-            def step(done: Column, i: Column) -> Column:
-                start = done.at + F.length(F.get(gaps, i))
+            def step(at: Column, i: Column) -> tuple[Column, Column]:
+                start = at + F.length(F.get(gaps, i))
                 end = start + F.length(F.get(found, i))
                 name = kind(F.get(found, i)) if callable(kind) else F.lit(kind)
-                span = F.struct(start.alias("start"), end.alias("end"), name.alias("kind"))
-                return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans")).cast(state)
+                return end, F.struct(start.alias("start"), end.alias("end"), name.alias("kind"))
 
-            state = f"struct<at:int,spans:{SPANS}>"
-            begin = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(state)
-            return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, step, lambda done: done.spans)
+            return running(F.size(found), step, SPAN)
 
         every = let(F.split(text, pattern, -1), walk)
         if least_group:
@@ -79,7 +105,6 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """
     cell = F.floor(F.col("start") / scope)
     near = parts.withColumn("cell", F.explode(F.sequence(cell - 1, F.floor(F.col("end") / scope) + 1)))
-    # A cell keeps only the outermost parts of each kind, which decide whether one is in reach.
     other = parts.withColumn("cell", F.explode(F.sequence(cell, F.floor(F.col("end") / scope)))) \
         .groupBy("key", "cell", F.col("kind").alias("other")) \
         .agg(F.collect_set(F.struct("start", "end")).alias("there"))
@@ -102,24 +127,37 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "doc_id", F.col("key").alias("text_key"), "base", F.coalesce("linked", F.array().cast(SPANS)).alias("linked"))
 
 
+def masked_text(text: Column, found: Column) -> Column:
+    """``text`` with every span of ``found``, sorted by start, replaced by ``MASK``; a span that begins inside another adds none."""
+
+    def gap(at: Column, i: Column) -> tuple[Column, Column]:
+        span = F.get(found, i)
+        return F.greatest(at, span.end), F.when(span.start >= at, F.struct(at.alias("start"), span.start.alias("end")))
+
+    def write(gaps: Column) -> Column:
+        # Each block's stretch of text is cut out once, so no gap is looked up from the start of the text.
+        def stretch(first: Column) -> Column:
+            block = F.slice(gaps, first + 1, F.lit(BLOCK))
+            begin, end = F.get(gaps, first).start, F.element_at(block, -1).end
+            return let(F.substring(text, begin + 1, end - begin), lambda part: F.array_join(F.transform(block, lambda g: F.concat(
+                F.substring(part, g.start - begin + 1, g.end - g.start), F.lit(MASK))), ""))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(gaps) - 1, F.lit(BLOCK)), stretch), "")
+
+    covered = F.array_max(F.transform(found, lambda s: s.end))
+    kept = F.filter(running(F.size(found), gap, "struct<start:int,end:int>"), lambda g: g.isNotNull())
+    return F.concat(let(kept, write), F.substring(text, covered + 1, F.length(text)))
+
+
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``; other texts are unchanged."""
-    found = find_secrets(docs, doc_id, text).select(
-        F.col("text_key").alias("_text_key"), F.array_sort(F.concat("base", "linked")).alias("_spans"))
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_text_key"])
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(docs[text], done.at + 1, span.start - done.at)
-        fresh = F.struct(span.end.alias("at"), F.concat(done.out, gap, F.lit(MASK)).alias("out"))
-        wider = F.struct(F.greatest(done.at, span.end).alias("at"), done.out.alias("out"))
-        return F.when((span.start >= done.at), fresh).otherwise(wider).cast("struct<at:int,out:string>")
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast("struct<at:int,out:string>")
-    masked = F.aggregate("_spans", begin, step, lambda done: F.concat(done.out, F.substring(
-        docs[text], done.at + 1, F.length(docs[text]))))
-    joined = docs.join(found, F.xxhash64(docs[doc_id], docs[text]) == found["_text_key"], "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), docs[text]).otherwise(masked).alias(c) if c == text
-                           else docs[f"`{c}`"] for c in docs.columns])
+    found = find_secrets(docs, doc_id, text).select("text_key", F.array_sort(F.concat("base", "linked")).alias("spans"))
+    found = found.where(F.size("spans") > 0).dropDuplicates(["text_key"])
+    # One struct carries the input's columns, so none can clash with those of the search.
+    rows = docs.select(F.xxhash64(docs[doc_id], docs[text]).alias("text_key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    body = F.col("row")[text]
+    masked = F.when(F.col("spans").isNull(), body).otherwise(masked_text(body, F.col("spans")))
+    return rows.join(found, "text_key", "left").select(*[(masked if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def digest(spans_: Column) -> Column:
