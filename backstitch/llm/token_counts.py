@@ -13,6 +13,7 @@ Null and empty texts have no tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
@@ -32,6 +33,8 @@ SLOT_BITS = 20
 KNOWN_WORDS = 1 << 20
 NO_PAIR = np.int64(1 << 40)
 MARK = "\0"
+# Words of more characters, as scripts without spaces have, are merged one by one.
+LONG_WORD = 200
 
 
 class TokenCounter:
@@ -51,20 +54,31 @@ class TokenCounter:
         made = np.array([self.vocabulary[a + b] for a, b in pairs], np.int64)
         self.rank = np.argsort(keys, kind="stable")
         self.pair, self.made = keys[self.rank], made
+        self.rank_of = {(key >> 32, key & 0xFFFFFFFF): rank for rank, key in enumerate(keys.tolist())}
         self.known: dict[str, int] = {}
         self.key = np.zeros(1 << SLOT_BITS, np.uint64)
         self.count = np.zeros(1 << SLOT_BITS, np.int64)
 
+    def ranks(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Merge rank of the symbols at each place and the next one, or ``NO_PAIR``."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        key = (ids[at] << 32) | ids[after]
+        found = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
+        return np.where((self.pair[found] == key) & (word[at] == word[after]) & (after > at), self.rank[found], NO_PAIR)
+
     def merge(self, tokens: list[str]) -> np.ndarray:
         """Symbols left of each pre-token when no merge applies any more."""
-        ids = np.array([self.vocabulary[c] for t in tokens for c in (*t[:-1], t[-1] + self.suffix)], np.int64)
-        word = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
         counts = np.zeros(len(tokens), np.int64)
+        long = [i for i, t in enumerate(tokens) if len(t) > LONG_WORD]
+        for i in long:
+            counts[i] = self.merge_long(tokens[i])
+        short = np.setdiff1d(np.arange(len(tokens)), long)
+        if not len(short):
+            return counts
+        ids = np.array([self.vocabulary[c] for i in short for c in (*tokens[i][:-1], tokens[i][-1] + self.suffix)], np.int64)
+        word = np.repeat(short, [len(tokens[i]) for i in short])
+        rank = self.ranks(ids, word, np.arange(len(ids)))
         while len(ids):
-            key = (ids[:-1] << 32) | ids[1:]
-            at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
-            rank = np.full(len(ids), NO_PAIR)
-            rank[:-1] = np.where((self.pair[at] == key) & (word[1:] == word[:-1]), self.rank[at], NO_PAIR)
             begins = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             sizes = np.diff(begins, append=len(ids))
             lowest = np.minimum.reduceat(rank, begins)
@@ -78,9 +92,48 @@ class TokenCounter:
             ids[hit] = self.made[rank[hit]]
             keep = lowest != NO_PAIR
             keep[hit + 1] = False
-            ids, word = ids[keep], word[keep]
+            place = (np.cumsum(keep) - 1)[hit]
+            ids, word, rank = ids[keep], word[keep], rank[keep]
+            # Only pairs beside a merge have changed.
+            for at in (place, place[place > 0] - 1):
+                rank[at] = self.ranks(ids, word, at)
         return counts
 
+    def merge_long(self, token: str) -> int:
+        """The same for one long word: the places of each rank are kept, so a round costs what it merges."""
+        ids = [self.vocabulary[c] for c in (*token[:-1], token[-1] + self.suffix)]
+        n = len(ids)
+        rank = self.ranks(np.array(ids), np.zeros(n, np.int64), np.arange(n)).tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        places: dict[int, list[int]] = {}
+        for at, r in enumerate(rank):
+            places.setdefault(r, []).append(at)
+        places.pop(int(NO_PAIR), None)
+        waiting = list(places)
+        heapq.heapify(waiting)
+        left = n
+        while waiting:
+            lowest = heapq.heappop(waiting)
+            for at in sorted(places.pop(lowest)):
+                if rank[at] != lowest:  # an earlier merge took one of the two symbols
+                    continue
+                gone = after[at]
+                ids[at], after[at], rank[gone] = int(self.made[lowest]), after[gone], -1
+                if after[at] < n:
+                    before[after[at]] = at
+                left -= 1
+                for first in (before[at], at):
+                    if first < 0:
+                        continue
+                    second = after[first]
+                    rank[first] = self.rank_of.get((ids[first], ids[second]), -1) if second < n else -1
+                    if rank[first] >= 0:
+                        if rank[first] not in places:
+                            places[rank[first]] = []
+                            heapq.heappush(waiting, rank[first])
+                        places[rank[first]].append(first)
+        return left
+
     def pieces(self, texts: list[str]) -> list[int]:
         """Tokens of each piece; no piece has ASCII white space in it."""
         odd = {i for i, t in enumerate(texts) if MARK in t or self.special.search(t)}
