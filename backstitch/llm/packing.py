@@ -1,8 +1,8 @@
 """Packing of token ids into training sequences by first-fit decreasing.
 
-Documents are dealt at random into groups of about ``GROUP_ROWS``, and each
-group is packed by itself, so the work spreads evenly whatever the sources or
-lengths. Whole sequences are cut off long documents first. The remainders go,
+Documents are dealt at random into groups of about ``GROUP_ROWS``, or fewer where
+these would hold more than ``GROUP_BYTES`` of text, and each group is packed by
+itself, so the work spreads evenly whatever the sources or lengths. Whole sequences are cut off long documents first. The remainders go,
 longest first, into the first sequence with room, which a tournament tree of
 free capacities finds in logarithmic time. At the end the emptiest sequences
 are cut up to fill the gaps of the others, and what is left becomes sequences
@@ -30,6 +30,7 @@ from backstitch.tables import read_table
 SEQUENCE = 1024
 END = 0
 GROUP_ROWS = 1024
+GROUP_BYTES = 16 << 20
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -111,9 +112,11 @@ def pack(lengths: list[int], capacity: int = SEQUENCE) -> Iterator[tuple[int, in
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
-                   capacity: int = SEQUENCE, group_rows: int = GROUP_ROWS) -> DataFrame:
+                   capacity: int = SEQUENCE, group_rows: int = GROUP_ROWS,
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
     """One row per piece of a document in a sequence; ``tokenizer`` is the path of a byte-level BPE file."""
-    groups = max(1, -(-docs.count() // group_rows))
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(docs[text])), F.lit(0))).first()
+    groups = max(1, -(-rows // group_rows), -(-size // group_bytes))
     dealt = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     dealt = dealt.withColumn("group", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)))
 
