@@ -5,7 +5,8 @@ whose first words begin no benchmark window), and looks every
 benchmark suffix up by binary search. That gives the places where a window of
 benchmark words occurs verbatim; neighbouring places on the same diagonal join
 to the longest matches. Nothing is shuffled. The benchmark is broadcast in
-blocks of at most ``BLOCK_CHARS`` characters, one pass over the texts for each.
+blocks of about ``BLOCK_CHARS`` characters, one pass over the texts for each; what
+a pass found is written before the next, so a task holds one block at a time.
 
 Words are runs of ASCII letters and digits and of all other non-ASCII
 characters, with A-Z read as a-z. A benchmark item of fewer words than the
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backstitch.llm.arrays import BASE, PrefixHash, byte_table, text_blocks, words
+from backstitch.llm.storage import stored
 from backstitch.tables import read_table
 
 WINDOW = 10
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 4 << 20
 SHARD_BYTES = 4 << 20
 SEPARATOR = np.uint64(2**64 - 1)
 
@@ -159,7 +161,8 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, block_chars:
     blocks = -(-total // block_chars)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        yield [tuple(row) for row in part.collect()]
+        if rows := part.collect():
+            yield [tuple(row) for row in rows]
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -173,7 +176,9 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
         "*", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:long,length:long>>").alias("matches"), F.array().cast("array<string>").alias("items"))
     schema = found.schema
-    for items in benchmark_blocks(benchmark, item_id, item_text, block_chars):
+    for block, items in enumerate(benchmark_blocks(benchmark, item_id, item_text, block_chars)):
+        if block:
+            found = stored(found)
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches, shared=shared):
