@@ -129,9 +129,10 @@ def test_scores_prefer_texts_like_the_corpus(spark, docs, nothing):
     assert text_scores.score_texts(nothing).count() == 0
 
 
-def test_packing_holds_every_token_once(docs, nothing):
+@pytest.mark.parametrize("group_bytes", [500, 1 << 24])
+def test_packing_holds_every_token_once(docs, nothing, group_bytes):
     library = Tokenizer.from_file(vocabulary(BYTE_BPE))
-    pieces = packing.pack_documents(docs, vocabulary(BYTE_BPE)).orderBy("doc_id", "start").collect()
+    pieces = packing.pack_documents(docs, vocabulary(BYTE_BPE), group_bytes=group_bytes).orderBy("doc_id", "start").collect()
     for i, text in enumerate(TEXTS):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         mine = [p for p in pieces if p["doc_id"] == i]
