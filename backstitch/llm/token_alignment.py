@@ -64,15 +64,19 @@ def ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
-def token_ends(begin: np.ndarray, end: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Where tokens end, from their spans and, inside characters, from their numbers of bytes."""
+def token_ends(begin: np.ndarray, end: np.ndarray, size: np.ndarray, word: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Where tokens end, from their spans and, inside characters, from their numbers of bytes.
+
+    ``word`` is each token's word and ``start`` where each word starts. Tokens before a word's first usable span,
+    such as a lone space that the tokenizer has put there, are counted from that start.
+    """
     whole = end > begin
     whole[:-1] &= begin[1:] >= end[:-1]
-    whole[-1:] = True
     last = np.maximum.accumulate(np.where(whole, np.arange(len(end)), -1))
+    first = np.searchsorted(word, word)
     so_far = np.cumsum(size)
-    known = last >= 0
-    return np.where(known, end[last], begin[:1]) + so_far - np.where(known, so_far[last], 0)
+    known = last >= first
+    return so_far + np.where(known, end[last] - so_far[last], start[word] - so_far[first] + size[first])
 
 
 class Aligner:
@@ -111,7 +115,8 @@ class Aligner:
         ids_a = np.fromiter(chain.from_iterable(f.ids for f in found), np.int64)
         spans = np.fromiter(chain.from_iterable(chain.from_iterable(f.offsets for f in found)), np.int64).reshape(-1, 2)
         spans = chars[spans + np.repeat(first_char, count_a)[:, None]]
-        end_a = token_ends(spans[:, 0], spans[:, 1], self.a.size[ids_a])
+        word_a = np.repeat(np.arange(len(words)), count_a)
+        end_a = token_ends(spans[:, 0], spans[:, 1], self.a.size[ids_a], word_a, start)
 
         # This tokenizer puts the first space there itself.
         found = self.pieces.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
@@ -119,9 +124,9 @@ class Aligner:
         ids_b = np.fromiter(chain.from_iterable(f["ids"] for f in found), np.int64)
         spans = np.fromiter(chain.from_iterable(chain.from_iterable(f["offsets"] for f in found)), np.int64).reshape(-1, 2)
         spans += np.repeat(start + 1, count_b)[:, None]
-        end_b = token_ends(spans[:, 0], spans[:, 1], self.b.size[ids_b])
+        word_b = np.repeat(np.arange(len(words)), count_b)
+        end_b = token_ends(spans[:, 0], spans[:, 1], self.b.size[ids_b], word_b, start)
 
-        word_a, word_b = np.repeat(np.arange(len(words)), count_a), np.repeat(np.arange(len(words)), count_b)
         same = self._gives_back(self.a, ids_a, word_a, data, sizes) & self._gives_back(self.b, ids_b, word_b, data, sizes)
         keep_a, keep_b = same[word_a], same[word_b]
         ids_a, end_a, ids_b, end_b = ids_a[keep_a], end_a[keep_a], ids_b[keep_b], end_b[keep_b]

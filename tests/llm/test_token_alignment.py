@@ -59,3 +59,15 @@ def test_alignment_equals_a_walk_over_the_text(spark):
     assert [got[i] for i in range(len(TEXTS))] == want
     assert want[11][0] == 0 and want[10][0] > 0
     assert token_alignment.align_tokenizers(df.limit(0), *paths).count() == 0
+
+
+def test_first_words_align_like_all_others():
+    """Every word comes first once, also those where one tokenizer makes the space before it a token."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligner = token_alignment.Aligner(*paths)
+    for texts in (["4t"], ["\u3000x"], ["▁", "4t"], ["é'", "▁ 4", "☃", "6"]):
+        aligner.forget()
+        aligner.learn([b" " + t.encode() for t in texts])
+        want = walk(texts, *paths)
+        assert aligner.groups == [w[6] for w in want]
+        assert aligner.counts[:, 3].tolist() == [w[3] for w in want]
