@@ -12,6 +12,7 @@ from backstitch.plans import jobs
 from backstitch.session import shared_dir
 from backstitch.streaming import feed_stream
 from backstitch.streaming.ingest import FeedIngest, read_landed_lines
+from backstitch.tables import FEED_HEADERS
 from tests.conftest import as_multiset
 
 
@@ -62,6 +63,29 @@ def test_ingest_parses_each_file_once_across_restarts(spark, data_root):
     assert as_multiset(job.rows(spark).collect()) == as_multiset(jobs.read_address_feed(spark, folder).collect())
 
 
+def test_many_small_feed_files_share_a_batch(spark, tmp_path):
+    """Batches follow the bytes that landed; files stay whole, and a restart reads only new ones."""
+    header = ";".join(name for name, _ in FEED_HEADERS) + "\n"
+    (tmp_path / "landing").mkdir()
+
+    def land(names):
+        for name in names:
+            (tmp_path / "landing" / name).write_text(header + f"{name};a;b;c;d\n" * 3)  # made up for the test
+
+    def batches(limit):
+        query = job.start(read_landed_lines(spark, f"{tmp_path}/landing", max_bytes_per_trigger=limit), f"{tmp_path}/ck")
+        query.awaitTermination()
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    job = FeedIngest(f"{tmp_path}/out")
+    land(f"a{i}" for i in range(12))
+    assert batches(1 << 20) == 1
+    land(f"b{i}" for i in range(3))
+    assert batches(1) == 3
+    want = [(name, n) for name in [*(f"a{i}" for i in range(12)), *(f"b{i}" for i in range(3))] for n in (1, 2, 3)]
+    assert as_multiset(job.rows(spark).select("file_name", "source_ordinal").collect()) == as_multiset(want)
+
+
 def test_quarantine_and_unmatched_streams(spark, data_root):
     folder = f"{data_root}/odd"
     feed = spark.read.parquet(f"{folder}/address_feed.parquet")
